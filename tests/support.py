@@ -50,10 +50,9 @@ def assert_same(spark_df, con, sql: str, columns: Sequence[str], key: Sequence[s
     """Assert that the Spark rows equal the SQL rows on ``columns``; returns the row count."""
     cols = list(key) + [c for c in columns if c not in key]
     got = rows_of([tuple(r) for r in spark_df.select(*cols).collect()], len(key))
-    want_rel = con.sql(sql)
-    want = rows_of(con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall(), len(key))
+    quoted = ", ".join(f'"{c}"' for c in cols)
+    want = rows_of(con.execute(f"SELECT {quoted} FROM ({sql})").fetchall(), len(key))
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
         assert all(_close(a, b, tol) for a, b in zip(g, w)), f"Spark {g}\n   SQL {w}"
-    del want_rel
     return len(got)
