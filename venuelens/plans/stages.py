@@ -75,3 +75,47 @@ class ScoringRun:
         return self.ws.stage(
             f"scorecard_{drop}", lambda: build_scorecard(self.qualified(drop), self.scorecard_options)
         )
+
+    # -- features -----------------------------------------------------------
+    def encoder(self):
+        """The feature encoder fitted on the qualified current partners (stored, then reloaded)."""
+        from venuelens.operators.features import FeatureEncoder
+
+        folder = self.ws.build_once(
+            "feature_encoder",
+            lambda path: FeatureEncoder.fit(self.qualified(CURRENT)).save(self.spark, path),
+        )
+        return FeatureEncoder.load(self.spark, folder)
+
+    def train_features(self) -> DataFrame:
+        """Qualified partners encoded: identity, ``features`` (scaled) and ``raw_features``."""
+        encoder = self.encoder()
+        return self.ws.stage(
+            "train_features",
+            lambda: encoder.transform(self.qualified(CURRENT), keep_raw=True).select(
+                "global_place_id", "restaurant_key", "restaurant_name", "features", "raw_features"
+            ),
+        )
+
+    def prospect_features(self) -> DataFrame:
+        """Prepared prospects encoded on the training vocabulary and ranges."""
+        encoder = self.encoder()
+        return self.ws.stage(
+            "prospect_features",
+            lambda: encoder.transform(self.prepared_prospects(), keep_raw=True).select(
+                "global_place_id", "restaurant_key", "restaurant_name", "features", "raw_features"
+            ),
+        )
+
+    def population(self) -> DataFrame:
+        """All prepared prospects and the qualified partners, stacked by column name."""
+        return self.ws.stage(
+            "scoring_population",
+            lambda: self.prepared_prospects().unionByName(self.qualified(CURRENT), allowMissingColumns=True),
+        )
+
+    def population_features(self) -> DataFrame:
+        """Encoded features of the whole scoring population."""
+        return self.ws.stage(
+            "population_features", lambda: self.prospect_features().unionByName(self.train_features())
+        )
