@@ -98,11 +98,15 @@ class Workspace:
 
     def commit(self, name: str, attempt: str) -> str:
         marker = self.path(name, COMMIT_MARKER)
-        if self.files.exists(marker):
-            # Another writer committed first; keep its result.
-            return self.committed(name)
-        self.files.write_text(marker, attempt)
-        return self.path(name, attempt)
+        if not self.files.exists(marker):
+            try:
+                self.files.write_text(marker, attempt)
+                return self.path(name, attempt)
+            except Exception:  # another writer created the marker first
+                if not self.files.exists(marker):
+                    raise
+        # Another writer committed first; keep its result.
+        return self.committed(name)
 
     def build_once(self, name: str, build: Callable[[str], None]) -> str:
         """Run ``build(folder)`` unless ``name`` is committed; return the committed folder."""
