@@ -127,3 +127,41 @@ def metrics_long(metrics: DataFrame, model: Column | str) -> DataFrame:
         *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("r2", "mae", "mse")]
     )
     return metrics.select(model_col.alias("model"), F.inline(rows)).withColumn("step", F.lit(0))
+
+
+def seeded_sample(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+    """n rows drawn uniformly without replacement (all rows if fewer), fixed by the seed.
+
+    Rows are ordered by a seeded hash of the key and the first n kept: a
+    distributed top-n, with no full sort and no row reaching the driver.
+    """
+    order = F.xxhash64(F.col(key), F.lit(int(seed)))
+    return df.withColumn("_draw", order).orderBy("_draw", key).limit(int(n)).drop("_draw")
+
+
+def backtest(
+    rated: DataFrame,
+    reference_scores: DataFrame,
+    total_rows: DataFrame,
+    key: str = "restaurant_key",
+    prediction: str = "predicted",
+) -> DataFrame:
+    """Predictions of rated rows against reference scores by key: coverage and fit metrics.
+
+    ``reference_scores`` holds one (key, actual) row per key; ``total_rows`` is
+    a one-row frame with column ``rows`` (the size of the table the coverage
+    refers to).
+    """
+    joined = rated.join(reference_scores, key, "left")
+    pairs = joined.where(F.col("actual").isNotNull() & F.col(prediction).isNotNull())
+    rated_rows = rated.agg(F.count(F.lit(1)).alias("rated_rows"))
+    fit = regression_metrics(pairs, "actual", prediction).withColumnRenamed("n", "pairs")
+    out = rated_rows.crossJoin(fit).crossJoin(total_rows)
+    return out.select(
+        F.col("rated_rows").cast("bigint"),
+        F.col("pairs").cast("bigint"),
+        F.try_divide(F.col("pairs").cast("double"), F.col("rows").cast("double")).alias("coverage"),
+        "r2",
+        "mae",
+        "mse",
+    )
