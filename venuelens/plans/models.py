@@ -164,3 +164,19 @@ def record_run_metrics(metrics: DataFrame, run_id: str, table_path: str) -> Data
     """Append ``(model, metric, value, step)`` rows under ``run_id``; return the metrics table."""
     append_run_metrics(metrics, run_id, table_path)
     return read_run_metrics(metrics.sparkSession, table_path)
+
+
+def model_search(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
+    """Cross-validated search over regression pipelines on the compact features; stores the winner."""
+    from venuelens.operators import search
+
+    mr = ModelRun(spark, data_dir, options)
+    data = mr._data("compact").select("global_place_id", "fold", "score", "vector")
+
+    def build(folder: str) -> None:
+        rows, winner = search.search(data, options.folds, "fold", "score", parallelism(spark, 4))
+        winner.write().save(f"{folder}/winner")
+        search.leaderboard(spark, rows).coalesce(1).write.parquet(f"{folder}/leaderboard")
+
+    folder = mr.ws.build_once("model_search", build)
+    return spark.read.parquet(f"{folder}/leaderboard")

@@ -133,6 +133,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """Glob path of ``<base>/<name>.parquet`` for a file stream source.
+
+    A glob lets the stream read a single file as well as a folder of files;
+    new files matching it are picked up as they land.
+    """
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base: str, name: str, declared: T.StructType | None = None) -> DataFrame:
     """Read ``<base>/<name>.parquet``, checking the declared columns if given."""
     df = spark.read.parquet(table_path(base, name))
