@@ -98,8 +98,25 @@ class FeatureSpec:
     rule: str  # value | present | equals:<text> | indicator | tag
 
 
-def _tag_names(column: str) -> Column:
-    return F.transform(split_tags(F.col(column)), lambda t: feature_name(F.concat(F.lit(f"{column}_"), t)))
+def _tag_text(column: str) -> Column:
+    """The cleaned, lower-cased tags of a row as ',t1,,t2,' (each tag wrapped in commas).
+
+    Counting a tag is then a literal substring count, which stays in generated
+    code instead of evaluating a lambda per tag.
+    """
+    stripped = F.regexp_replace(F.col(column), r"(^|,)\s+", "$1")
+    cleaned = F.lower(F.translate(stripped, "- ", "__"))
+    return F.concat(F.lit(","), F.regexp_replace(cleaned, ",", ",,"), F.lit(","))
+
+
+def _count_tag(column: str, tag: str) -> Column:
+    if tag == "":
+        # An empty piece shares its commas with its neighbours, so count pieces directly.
+        return F.size(F.filter(split_tags(F.col(column)), lambda t: t == F.lit(""))).cast("double")
+    text = _tag_text(column)
+    token = f",{tag},"
+    removed = F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))
+    return (removed / F.lit(len(token))).cast("double")
 
 
 def _nominal_name(column: str) -> Column:
@@ -163,8 +180,8 @@ def feature_expression(spec: FeatureSpec) -> Column:
     elif spec.rule == "indicator":
         value = (_nominal_name(spec.source_column) == F.lit(spec.feature)).cast("double")
     elif spec.rule == "tag":
-        names = _tag_names(spec.source_column)
-        value = F.size(F.filter(names, lambda n: n == F.lit(spec.feature))).cast("double")
+        prefix = f"{spec.source_column}_"
+        value = _count_tag(spec.source_column, spec.feature[len(prefix):])
     else:
         raise ValueError(f"unknown feature rule {spec.rule}")
     return F.coalesce(value, F.lit(0.0))
@@ -217,10 +234,7 @@ class FeatureEncoder:
             span = None if mn is None or mx is None else float(mx) - float(mn)
             spans.append(1.0 if not span else span)
         raw = self.raw_features(df, "raw_features")
-        scaled = F.transform(
-            F.col("raw_features"),
-            lambda x, i: (x - F.array(*[F.lit(v) for v in mins])[i]) / F.array(*[F.lit(v) for v in spans])[i],
-        )
+        scaled = F.array(*[(F.col("raw_features")[i] - F.lit(mins[i])) / F.lit(spans[i]) for i in range(len(mins))])
         out = raw.withColumn(output, scaled)
         return out if keep_raw else out.drop("raw_features")
 

@@ -1,9 +1,11 @@
 """Segments: k-means restarts, nearest-centre assignment and cluster profiles.
 
-Centres are k short vectors, so they travel to the executors as literals and
-every per-row distance is a built-in array expression; per-cluster summaries
-are partial aggregates keyed by (k, cluster), whose results have k rows per
-feature.  Nothing per row reaches the driver.
+Centres are k short vectors, so they travel to the executors inside the task
+closure.  Distances of a row to every centre are computed per Arrow batch with
+numpy (one vectorised pass per centre over the batch), which is far cheaper
+than per-element lambdas for k x features terms per row.  Per-cluster
+summaries are partial aggregates keyed by (k, cluster), whose results have k
+rows per feature.  Nothing per row reaches the driver.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.functions.numeric import round_half_even
-
 
 @dataclass(frozen=True)
 class KMeansOptions:
@@ -29,25 +31,29 @@ class KMeansOptions:
     seed: int = 0
 
 
-def squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance of an array column to a fixed centre."""
-    literal = F.array(*[F.lit(float(v)) for v in centre])
-    diffs = F.zip_with(features, literal, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]], places: int | None = None) -> Column:
-    """Struct (distance, cluster) of the nearest centre; ties go to the lower cluster.
+    """Struct (distance, cluster) of the nearest centre by squared Euclidean distance.
 
-    With ``places`` the distances are rounded half-even before comparing.
+    Ties go to the lower cluster; with ``places`` the distances are rounded
+    half-even before comparing.
     """
-    options = []
-    for j, centre in enumerate(centres):
-        d = squared_distance(features, centre)
+    matrix = np.asarray(centres, dtype="float64")
+
+    @F.pandas_udf("distance double, cluster int")
+    def nearest(rows: pd.Series) -> pd.DataFrame:
+        if len(rows) == 0:
+            return pd.DataFrame({"distance": pd.Series([], dtype="float64"), "cluster": pd.Series([], dtype="int32")})
+        x = np.stack(rows.to_numpy()).astype("float64", copy=False)
+        dist = np.empty((x.shape[0], matrix.shape[0]))
+        for j in range(matrix.shape[0]):
+            diff = x - matrix[j]
+            dist[:, j] = np.einsum("ij,ij->i", diff, diff)
         if places is not None:
-            d = round_half_even(d, places)
-        options.append(F.struct(d.alias("distance"), F.lit(j).alias("cluster")))
-    return F.array_min(F.array(*options))
+            dist = np.round(dist, places)
+        best = dist.argmin(axis=1)
+        return pd.DataFrame({"distance": dist[np.arange(len(best)), best], "cluster": best.astype("int32")})
+
+    return nearest(features)
 
 
 def assign_to_centres(

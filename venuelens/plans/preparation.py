@@ -44,7 +44,7 @@ def ingest_prospect_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined menu stage: every line with its bundle flag."""
-    return ScoringRun(spark, data_dir).menus()
+    return ScoringRun(spark, data_dir).menus_stage()
 
 
 def prepare_partners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,12 @@ class ScoringRun:
 
     # -- stages -------------------------------------------------------------
     def menus(self) -> DataFrame:
-        """Stacked menu lines with the bundle flag."""
-        return self.ws.stage("menus", lambda: flag_bundles(self.menu_raw()))
+        """Stacked menu lines with the bundle flag (a projection of the raw lines, not stored)."""
+        return flag_bundles(self.menu_raw())
+
+    def menus_stage(self) -> DataFrame:
+        """The combined menu stage table, written once."""
+        return self.ws.stage("menus", self.menus)
 
     def prepared_partners(self, drop: str = CURRENT) -> DataFrame:
         return self.ws.stage(
