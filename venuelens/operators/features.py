@@ -163,6 +163,10 @@ def learned_vocabulary(df: DataFrame, roles: FeatureRoles = FeatureRoles()) -> D
         )
     for column in roles.tags:
         entries.append(F.transform(split_tags(F.col(column)), _tag_entry(column)))
+    if not entries:
+        return df.sparkSession.createDataFrame(
+            [], "feature string, kind string, source_column string, source_value string"
+        )
     exploded = df.select(F.explode(F.filter(F.concat(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
     # Raw values that collide after lower-casing share a feature; the smallest names it.
     return exploded.groupBy("feature", "kind", "source_column").agg(F.min("source_value").alias("source_value"))

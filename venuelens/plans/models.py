@@ -48,7 +48,7 @@ class ModelRun:
     def __init__(self, spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()):
         self.run = ScoringRun(spark, data_dir)
         self.spark = spark
-        self.ws = self.run.ws
+        self.ws = self.run.ws.scoped("models", options)
         self.options = options
 
     def model_input(self) -> DataFrame:
@@ -129,7 +129,7 @@ def oof_predictions(spark: SparkSession, data_dir: str, options: TrainingOptions
 
 def _population_predictions(mr: ModelRun, session: SparkSession) -> DataFrame:
     """Population rows scored by both stored models, loaded with ``session``."""
-    encoder = FeatureEncoder.load(session, mr.ws.committed("feature_encoder"))
+    encoder = FeatureEncoder.load(session, mr.run.ws.committed("feature_encoder"))
     scored = mr.run.population_features().select("global_place_id", "features")
     for model, column in (("compact", "pred_compact"), ("full", "pred_full")):
         fitted = reg.load_model(session, mr.model_path(model))

@@ -26,7 +26,7 @@ class SegmentRun:
     def __init__(self, spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions()):
         self.run = ScoringRun(spark, data_dir)
         self.spark = spark
-        self.ws = self.run.ws
+        self.ws = self.run.ws.scoped("segments", options)
         self.options = options
 
     def _fit(self, k: int) -> str:
@@ -79,14 +79,14 @@ class SegmentRun:
         return self.ws.stage("kmeans_assignments", build)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions()) -> DataFrame:
     """Each population record's segment for k = 3 and k = 10; both clusterings are stored."""
-    return SegmentRun(spark, data_dir).assignments()
+    return SegmentRun(spark, data_dir, options).assignments()
 
 
-def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_restarts(spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions()) -> DataFrame:
     """Cost of every random start of both clusterings and which start was kept."""
-    sr = SegmentRun(spark, data_dir)
+    sr = SegmentRun(spark, data_dir, options)
     sr.fit_all()
     return sr.starts(KS[0]).unionByName(sr.starts(KS[1]))
 
@@ -98,9 +98,14 @@ def scores_by_key(card: DataFrame) -> DataFrame:
     )
 
 
-def predict_population(spark: SparkSession, data_dir: str, training: TrainingOptions = TrainingOptions()) -> DataFrame:
+def predict_population(
+    spark: SparkSession,
+    data_dir: str,
+    training: TrainingOptions = TrainingOptions(),
+    clustering: seg.KMeansOptions = seg.KMeansOptions(),
+) -> DataFrame:
     """Context, scorecard score, both predictions and both segments of every population record."""
-    sr = SegmentRun(spark, data_dir)
+    sr = SegmentRun(spark, data_dir, clustering)
     run = sr.run
 
     def build() -> DataFrame:
@@ -120,15 +125,20 @@ def predict_population(spark: SparkSession, data_dir: str, training: TrainingOpt
         )
         return combined.select(*CONTEXT_FIRST, *rest, "score", "pred_compact", "pred_full", "cluster_k3", "cluster_k10")
 
-    return run.ws.stage("combined_predictions", build)
+    return sr.ws.scoped("predictions", training).stage("combined_predictions", build)
 
 
-def extract_unscored_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_unscored_prospects(
+    spark: SparkSession,
+    data_dir: str,
+    training: TrainingOptions = TrainingOptions(),
+    clustering: seg.KMeansOptions = seg.KMeansOptions(),
+) -> DataFrame:
     """Combined predictions without a score, minus the decile and audience histogram columns."""
-    run = ScoringRun(spark, data_dir)
-    combined = predict_population(spark, data_dir)
+    combined = predict_population(spark, data_dir, training, clustering)
     keep = [c for c in combined.columns if not c.startswith(("decile_", "hva_"))]
-    return run.ws.stage("extract_unscored", lambda: combined.where(F.col("score").isNull()).select(*keep))
+    ws = SegmentRun(spark, data_dir, clustering).ws.scoped("predictions", training)
+    return ws.stage("extract_unscored", lambda: combined.where(F.col("score").isNull()).select(*keep))
 
 
 NUMERIC_FEATURES = (

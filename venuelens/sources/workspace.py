@@ -84,6 +84,11 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def scoped(self, name: str, options: object) -> "Workspace":
+        """A sub-workspace for stages that depend on ``options`` (keyed by their digest)."""
+        digest = hashlib.sha1(repr(options).encode()).hexdigest()[:10]
+        return Workspace(self.spark, self.path(f"{name}-{digest}"))
+
     # -- committed folders -------------------------------------------------
     def committed(self, name: str) -> str | None:
         """Folder of the committed attempt of ``name``, or None."""
