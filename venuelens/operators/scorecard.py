@@ -142,17 +142,26 @@ def build_scorecard(qualified: DataFrame, options: ScorecardOptions = ScorecardO
     # Unscaled score inputs are cleaned of null/NaN/inf before they are averaged.
     metrics = metrics.withColumns({m: finite_or_zero(F.col(m)) for m in unscaled_inputs})
 
-    aggregates = []
+    range_aggs = []
     for m in options.scaled_metrics:
-        aggregates += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}")]
-    ranges = metrics.agg(*aggregates) if aggregates else None
-    scored = metrics.crossJoin(F.broadcast(ranges)) if ranges is not None else metrics
-    scored = scored.withColumns({f"{m}_scaled": _scaled(m) for m in options.scaled_metrics})
+        range_aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}")]
+    edges_agg = quantile_edges(F.col("score"), options.quantiles, options.approx_accuracy).alias("_edges")
     n_inputs = float(len(score_inputs))
-    scored = scored.withColumn("score", sum(score_inputs, F.lit(0.0)) / F.lit(n_inputs))
-
-    edges = scored.agg(quantile_edges(F.col("score"), options.quantiles, options.approx_accuracy).alias("_edges"))
-    ranked = scored.crossJoin(F.broadcast(edges)).withColumn("score_rank", rank_by_edges(F.col("score"), F.col("_edges")))
+    score = sum(score_inputs, F.lit(0.0)) / F.lit(n_inputs)
+
+    if not set(options.score_metrics) & set(options.scaled_metrics):
+        # The score does not need the ranges: one aggregate pass gives ranges and edges together.
+        scored = metrics.withColumn("score", score)
+        table_wide = scored.agg(*range_aggs, edges_agg)
+        ranked = scored.crossJoin(F.broadcast(table_wide))
+        ranked = ranked.withColumns({f"{m}_scaled": _scaled(m) for m in options.scaled_metrics})
+    else:
+        ranges = metrics.agg(*range_aggs)
+        scored = metrics.crossJoin(F.broadcast(ranges))
+        scored = scored.withColumns({f"{m}_scaled": _scaled(m) for m in options.scaled_metrics})
+        scored = scored.withColumn("score", score)
+        ranked = scored.crossJoin(F.broadcast(scored.agg(edges_agg)))
+    ranked = ranked.withColumn("score_rank", rank_by_edges(F.col("score"), F.col("_edges")))
     out_cols = list(SCORECARD_COLUMNS) + [f"{m}_scaled" for m in options.scaled_metrics] + ["score", "score_rank"]
     return ranked.select(*out_cols)
 
