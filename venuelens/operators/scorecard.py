@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.numeric import finite_or_zero, percent, ratio, round_half_even, weighted_level_mean
+from venuelens.operators.stats import exact_quantiles
 from venuelens.sources.tables import DECILES, decile_column
 
 # Income bands over deciles: name and member deciles.
@@ -95,19 +96,20 @@ def quantile_levels(q: int) -> list[float]:
     return [round(i / q, 12) for i in range(q + 1)]
 
 
-def quantile_edges(values: Column, q: int, approx_accuracy: int | None = None) -> Column:
-    """Aggregate: distinct linear-interpolated quantile edges at 0, 1/q, ..., 1.
+def quantile_edges(df: DataFrame, value: str, q: int, approx_accuracy: int | None = None) -> DataFrame:
+    """One row with ``_edges``: distinct quantile edges of ``value`` at 0, 1/q, ..., 1.
 
-    ``approx_accuracy`` switches to ``percentile_approx`` (relative rank error
-    1/accuracy), which keeps a bounded sketch per task instead of every
-    distinct value, for very large populations.
+    Exact edges interpolate linearly between ranks and come from a distributed
+    rank selection; ``approx_accuracy`` switches to ``percentile_approx``
+    (relative rank error 1/accuracy), a single aggregate with bounded sketches.
     """
-    levels = F.array(*[F.lit(v) for v in quantile_levels(q)])
     if approx_accuracy:
-        edges = F.percentile_approx(values, levels, approx_accuracy).cast("array<double>")
-    else:
-        edges = F.percentile(values, levels)
-    return F.array_distinct(edges)
+        levels = F.array(*[F.lit(v) for v in quantile_levels(q)])
+        edges = F.percentile_approx(F.col(value), levels, approx_accuracy).cast("array<double>")
+        return df.agg(F.array_distinct(edges).alias("_edges"))
+    exact = exact_quantiles(df, value, quantile_levels(q)).select(F.array_distinct("quantiles").alias("_edges"))
+    empty = df.sparkSession.range(1).select(F.array().cast("array<double>").alias("_none"))
+    return empty.join(exact, F.lit(True), "left").select(F.coalesce("_edges", "_none").alias("_edges"))
 
 
 def rank_by_edges(value: Column, edges: Column) -> Column:
@@ -145,14 +147,14 @@ def build_scorecard(qualified: DataFrame, options: ScorecardOptions = ScorecardO
     range_aggs = []
     for m in options.scaled_metrics:
         range_aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}")]
-    edges_agg = quantile_edges(F.col("score"), options.quantiles, options.approx_accuracy).alias("_edges")
     n_inputs = float(len(score_inputs))
     score = sum(score_inputs, F.lit(0.0)) / F.lit(n_inputs)
 
     if not set(options.score_metrics) & set(options.scaled_metrics):
         # The score does not need the ranges: one aggregate pass gives ranges and edges together.
         scored = metrics.withColumn("score", score)
-        table_wide = scored.agg(*range_aggs, edges_agg)
+        edges = quantile_edges(scored, "score", options.quantiles, options.approx_accuracy)
+        table_wide = scored.agg(*range_aggs).crossJoin(edges)
         ranked = scored.crossJoin(F.broadcast(table_wide))
         ranked = ranked.withColumns({f"{m}_scaled": _scaled(m) for m in options.scaled_metrics})
     else:
@@ -160,7 +162,8 @@ def build_scorecard(qualified: DataFrame, options: ScorecardOptions = ScorecardO
         scored = metrics.crossJoin(F.broadcast(ranges))
         scored = scored.withColumns({f"{m}_scaled": _scaled(m) for m in options.scaled_metrics})
         scored = scored.withColumn("score", score)
-        ranked = scored.crossJoin(F.broadcast(scored.agg(edges_agg)))
+        edges = quantile_edges(scored, "score", options.quantiles, options.approx_accuracy)
+        ranked = scored.crossJoin(F.broadcast(edges))
     ranked = ranked.withColumn("score_rank", rank_by_edges(F.col("score"), F.col("_edges")))
     out_cols = list(SCORECARD_COLUMNS) + [f"{m}_scaled" for m in options.scaled_metrics] + ["score", "score_rank"]
     return ranked.select(*out_cols)
@@ -168,7 +171,7 @@ def build_scorecard(qualified: DataFrame, options: ScorecardOptions = ScorecardO
 
 def rank_scores(scores: DataFrame, value: str = "score", q: int = 10, approx_accuracy: int | None = None) -> DataFrame:
     """Add ``<value>_rank`` binned on quantile edges of ``value`` over the whole table."""
-    edges = scores.agg(quantile_edges(F.col(value), q, approx_accuracy).alias("_edges"))
+    edges = quantile_edges(scores, value, q, approx_accuracy)
     return (
         scores.crossJoin(F.broadcast(edges))
         .withColumn(f"{value}_rank", rank_by_edges(F.col(value), F.col("_edges")))

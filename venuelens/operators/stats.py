@@ -1,33 +1,88 @@
 """Distribution summaries: exact quantiles, box-plot numbers, fixed-width histograms, fit metrics.
 
-Grouped quantiles use Spark's exact ``percentile``; its buffer holds the
-distinct values of a group, which is bounded here by the number of scored
-restaurants of a snapshot or cluster.  Box whiskers need the quartiles
-first, so the quartiles are computed per group and joined back (one small
-table of group rows, broadcast), then fences are applied in a second
-aggregate.
+Exact quantiles never hold a group's values in one buffer (Spark's
+``percentile`` does): ``exact_quantiles`` ranks values through a
+range-partitioned sort and picks only the rows at the needed ranks, so a group
+holding a third of all rows is spread over many tasks.  Box whiskers need the
+quartiles first, so the quartiles are joined back per group and the fences
+are applied in a second aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.session import ensure_checkpoint_dir
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, value: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group: ``by`` columns, ``n`` and ``quantiles`` (array in level order).
+
+    The values are range-partitioned and sorted by (group, value), so a group
+    that holds a large share of the rows is spread over many tasks.  Each row's
+    rank within its group is its offset inside its sorted partition plus the
+    counts of the group in earlier partitions (a table of partitions x groups).
+    Only the rows at the needed ranks are then picked; quantile q of n values
+    interpolates between ranks floor(q (n-1)) and ceil(q (n-1)).
+    """
+    by = list(by)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ordered = (
+        vals.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
+        .sortWithinPartitions(*by, "_v")
+        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    per_part = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
+    w = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")
+    offsets = per_part.withColumns(
+        {
+            "_off": F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "n": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    ranked = ordered.join(F.broadcast(offsets), ["_pid", *by]).select(
+        *by, "n", "_v", (F.col("_off") + F.col("_mid") - F.col("_m0")).alias("_rank")
+    )
+    # For every group and level: the two ranks that bracket q (n - 1).
+    level_rows = F.array(*[F.struct(F.lit(i).alias("_li"), F.lit(float(q)).alias("_q")) for i, q in enumerate(levels)])
+    groups = offsets.select(*by, "n").distinct()
+    targets = groups.select(*by, "n", F.inline(level_rows)).withColumn("_pos", F.col("_q") * (F.col("n") - 1))
+    targets = targets.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
+    wanted = targets.select(*by, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    picked = ranked.join(F.broadcast(wanted), [*by, "_rank"]).select(*by, "_rank", "_v")
+    lo = picked.select(*by, F.col("_rank").alias("_lo"), F.col("_v").alias("_lv"))
+    hi = picked.select(*by, F.col("_rank").alias("_hi"), F.col("_v").alias("_hv"))
+    joined = targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
+    interp = F.when(F.col("_lo") == F.col("_hi"), F.col("_lv")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_lv") + (F.col("_pos") - F.col("_lo")) * F.col("_hv")
+    )
+    per_level = joined.select(*by, "n", "_li", interp.alias("_qv"))
+    out = per_level.groupBy(*by, "n").agg(F.sort_array(F.collect_list(F.struct("_li", "_qv"))).alias("_s"))
+    return out.select(*by, F.col("n").cast("bigint"), F.transform("_s", lambda s: s["_qv"]).alias("quantiles"))
+
+
 
 def describe(df: DataFrame, value: str) -> DataFrame:
     """count, mean, sample std (null below 2 values), min, linear quartiles, max of non-null values."""
     x = F.col(value)
-    quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return df.agg(
+    moments = df.agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).cast("double").alias("min"),
-        quartiles.alias("_q"),
         F.max(x).cast("double").alias("max"),
-    ).select(
+    )
+    quartiles = exact_quantiles(df, value, QUARTILES).select(F.col("quantiles").alias("_q"))
+    return moments.join(quartiles, F.lit(True), "left").select(
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -46,11 +101,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """
     by = list(by)
     values = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    quart = values.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    fenced = values.join(F.broadcast(quart), by, "inner")
+    quart = exact_quantiles(values, "_v", QUARTILES, by).select(
+        *by, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3")
+    )
+    fenced = values.join(quart, by, "inner")
     iqr = F.col("q3") - F.col("q1")
     low = F.col("q1") - F.lit(1.5) * iqr
     high = F.col("q3") + F.lit(1.5) * iqr
