@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelens.operators.keys import left_join_on_key
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -105,7 +107,7 @@ def latest_by_key(df: DataFrame, key: str, value: str, order: str, alias: str) -
 def lookup(df: DataFrame, other: DataFrame, key: str, value: str, order: str, alias: str) -> DataFrame:
     """Add ``alias`` = ``value`` of the matching ``other`` row (largest ``order`` wins); never adds rows."""
     latest = latest_by_key(other, key, value, order, alias)
-    return df.join(latest, F.col(key) == F.col(f"_{alias}_key"), "left").drop(f"_{alias}_key")
+    return left_join_on_key(df, latest, key, f"_{alias}_key").drop(f"_{alias}_key")
 
 
 def patch_column(df: DataFrame, other: DataFrame, key: str, column: str, order: str) -> DataFrame:

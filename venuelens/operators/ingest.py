@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.dates import is_bad_date_text
+from venuelens.operators.keys import left_join_on_key
 
 
 def _issues(checks: list[tuple[str, Column]]) -> Column:
@@ -27,7 +28,7 @@ def flag_partner_issues(drop: DataFrame, key: str = "restaurant_key") -> DataFra
         .agg(F.count(F.lit(1)).alias("_key_records"))
         .where(F.col("_key_records") > 1)
     )
-    joined = drop.join(repeated, F.col(key) == F.col("_dup_key"), "left")
+    joined = left_join_on_key(drop, repeated, key, "_dup_key")
     checks = [
         ("bad_online_date", is_bad_date_text(F.col("online_date"))),
         ("duplicate_key", F.col("_dup_key").isNotNull()),
@@ -40,7 +41,7 @@ def flag_partner_issues(drop: DataFrame, key: str = "restaurant_key") -> DataFra
 def flag_prospect_issues(prospects: DataFrame, partners: DataFrame, key: str = "restaurant_key") -> DataFrame:
     """All columns plus ``has_key``, ``issues`` (bad_online_date, current_partner) and ``issue_count``."""
     partner_keys = partners.where(F.col(key).isNotNull()).select(F.col(key).alias("_partner_key")).distinct()
-    joined = prospects.join(partner_keys, F.col(key) == F.col("_partner_key"), "left")
+    joined = left_join_on_key(prospects, partner_keys, key, "_partner_key")
     checks = [
         ("bad_online_date", is_bad_date_text(F.col("online_date"))),
         ("current_partner", F.col("_partner_key").isNotNull()),

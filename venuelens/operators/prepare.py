@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.dates import parse_local_timestamp
 from venuelens.functions.numeric import row_mean
 from venuelens.functions.text import blank_to_null, cuisine_pair, district_area, district_number
+from venuelens.operators.keys import left_join_on_key
 from venuelens.operators.menus import avg_main_price
 from venuelens.sources.tables import PLATFORM_FIELDS, RATING_SOURCES, add_missing_columns
 
@@ -63,8 +64,7 @@ def attach_menu_price(df: DataFrame, menu: DataFrame | None, key: str = "restaur
     if menu is None:
         return df.withColumn("avg_main_price", F.lit(None).cast("double"))
     prices = avg_main_price(menu).select(F.col("rest_key").alias("_menu_key"), "avg_main_price")
-    joined = df.join(prices, F.col(key) == F.col("_menu_key"), "left")
-    return joined.drop("_menu_key")
+    return left_join_on_key(df, prices, key, "_menu_key").drop("_menu_key")
 
 
 def engineer_ratings(df: DataFrame) -> DataFrame:

@@ -180,13 +180,18 @@ def rank_scores(scores: DataFrame, value: str = "score", q: int = 10, approx_acc
 
 
 def repeated_keys(qualified: DataFrame, key: str = "restaurant_key", record: str = "global_place_id") -> DataFrame:
-    """Keys found on more than one record, with their record count and ids."""
-    return (
+    """One row per record whose key sits on more than one record, with the key's record count.
+
+    Counts are combined map-side and joined back, so a key on very many
+    records is never gathered into one list.
+    """
+    counts = (
         qualified.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("records"), F.sort_array(F.collect_list(record)).alias("record_ids"))
+        .groupBy(F.col(key).alias("_rk"))
+        .agg(F.count(F.lit(1)).alias("records"))
         .where(F.col("records") > 1)
     )
+    return qualified.join(counts, F.col(key) == F.col("_rk"), "inner").select(key, record, "records")
 
 
 # -- long views per key ------------------------------------------------------

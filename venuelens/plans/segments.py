@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import segments as seg
 from venuelens.operators.audit import latest_by_key
+from venuelens.operators.keys import left_join_on_key
 from venuelens.operators.regression import assemble
 from venuelens.plans.models import TrainingOptions, batch_predict
 from venuelens.plans.stages import CURRENT, ScoringRun
@@ -116,9 +117,10 @@ def predict_population(
         population = run.population()
         scores = scores_by_key(run.scorecard(CURRENT))
         rest = [c for c in population.columns if c not in CONTEXT_FIRST]
+        combined = population.select(*CONTEXT_FIRST, *rest)
         combined = (
-            population.select(*CONTEXT_FIRST, *rest)
-            .join(scores, "restaurant_key", "left")
+            left_join_on_key(combined, scores.withColumnRenamed("restaurant_key", "_score_key"), "restaurant_key", "_score_key")
+            .drop("_score_key")
             .join(preds, "global_place_id", "left")
             .join(k3, "global_place_id", "left")
             .join(k10, "global_place_id", "left")
@@ -212,7 +214,8 @@ class SegmentViews:
 
         keys = self.run.population().select("global_place_id", "restaurant_key")
         scores = scores_by_key(self.run.scorecard(CURRENT))
-        scored = self.assignments().join(keys, "global_place_id").join(scores, "restaurant_key", "left")
+        members = self.assignments().join(keys, "global_place_id")
+        scored = left_join_on_key(members, scores.withColumnRenamed("restaurant_key", "_score_key"), "restaurant_key", "_score_key")
         return box_stats(scored, "score", ["k", "cluster"])
 
 
