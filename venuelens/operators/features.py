@@ -284,6 +284,52 @@ class FeatureEncoder:
         return cls(specs, [r["min"] for r in rows], [r["max"] for r in rows])
 
 
+# Prepared columns that feed no feature on purpose.
+UNUSED_COLUMNS = (
+    "restaurant_id_local",
+    "restaurant_district",
+    "district_city",
+    "restaurant_postcode",
+    "cuisine_primary",
+    "cuisine_secondary",
+    "online_date",
+    "chain_flag",
+    "grocery_flag",
+    "rest_group",
+    "platform_rating",
+    "platform_reviews",
+    "maps_primary_cuisine",
+    "maps_cuisine_types",
+    "delivery_package",
+    "restaurant_area",
+    "cuisine",
+    "online_ts",
+    "in_operation_flag",
+    "model_training_data",
+    "platform_active",
+    "avg_main_price",
+    "total_rating_with_platform",
+)
+UNUSED_PREFIXES = ("decile_", "hva_")
+
+
+def column_role(name: str, roles: FeatureRoles = FeatureRoles()) -> str:
+    """The role of an input column: descriptive, flag, numeric, nominal, nested, unused or unassigned."""
+    if name in roles.descriptive:
+        return "descriptive"
+    if name in roles.flags or name in {s for _n, s in roles.presence_flags} or name in {s for _n, s, _v in roles.equals_flags}:
+        return "flag"
+    if name in roles.numeric:
+        return "numeric"
+    if name in roles.nominal:
+        return "nominal"
+    if name in roles.tags:
+        return "nested"
+    if name in UNUSED_COLUMNS or name.startswith(UNUSED_PREFIXES):
+        return "unused"
+    return "unassigned"
+
+
 def prospect_vocabulary(df: DataFrame, roles: FeatureRoles = FeatureRoles()) -> DataFrame:
     """Feature names the raw encoding of ``df`` would produce before alignment."""
     spark = df.sparkSession

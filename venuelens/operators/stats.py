@@ -219,3 +219,11 @@ def backtest(
         "mae",
         "mse",
     )
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value, rows) for every non-null value of each column, largest first, in one pass."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    exploded = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    counted = exploded.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.orderBy(F.col("rows").desc(), "column", "value")

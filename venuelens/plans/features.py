@@ -79,3 +79,24 @@ def extract_area_population(spark: SparkSession, data_dir: str, area: str = "SE"
     folder = run.ws.build_once(f"extract_area_{area}", lambda path: write_delimited(rows, path))
     del folder
     return rows
+
+
+CATEGORY_COLUMNS = ("hygiene_rating", "rural_classification", "restaurant_segment", "maps_open_status")
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value of the category columns in the current drop, largest first."""
+    from venuelens.operators.stats import value_counts
+
+    return value_counts(ScoringRun(spark, data_dir).partners_raw(CURRENT), CATEGORY_COLUMNS)
+
+
+def column_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared partner column with its feature role and null counts; 'unassigned' flags a column no role covers."""
+    from venuelens.operators.audit import column_profile
+
+    run = ScoringRun(spark, data_dir)
+    prepared = run.prepared_partners(CURRENT)
+    roles = spark.createDataFrame([(c, feat.column_role(c)) for c in prepared.columns], "column string, role string")
+    profile = column_profile(prepared, "current").select("column", "rows", "nulls", "null_rate")
+    return roles.join(profile, "column", "left")

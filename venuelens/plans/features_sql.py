@@ -132,3 +132,10 @@ SELECT global_place_id, restaurant_area, platform_active FROM (
     SELECT global_place_id, restaurant_area, platform_active FROM prospects
     UNION ALL SELECT global_place_id, restaurant_area, platform_active FROM qualified
 ) WHERE restaurant_area = 'SE'"""
+
+CATEGORY_COUNTS_SQL = """SELECT "column", value, count(*)::BIGINT AS rows FROM (
+    SELECT 'hygiene_rating' AS "column", hygiene_rating AS value FROM partner_outlets
+    UNION ALL SELECT 'rural_classification', rural_classification FROM partner_outlets
+    UNION ALL SELECT 'restaurant_segment', restaurant_segment FROM partner_outlets
+    UNION ALL SELECT 'maps_open_status', maps_open_status FROM partner_outlets
+) WHERE value IS NOT NULL GROUP BY ALL"""

@@ -10,6 +10,7 @@ shares it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -76,8 +77,9 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
 
 
+@functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """A digest of this package's sources, so stage tables of older code are never reused."""
+    """A digest of this package's sources (as imported), so stage tables of older code are never reused."""
     digest = hashlib.sha1()
     pkg = os.path.dirname(os.path.abspath(__file__))
     for folder, _dirs, files in sorted(os.walk(pkg)):
