@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the drop audits, used by the tests."""
+"""Check SQL (DuckDB dialect) for the drop audits, used by the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs, used by the tests.
+"""Check SQL (DuckDB dialect) for the feature jobs, used by the tests.
 
 Fixed flag and numeric features are one SELECT each; learned indicator and
 tag features come from a vocabulary table crossed with the records.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation jobs, used by the tests.
+"""Check SQL (DuckDB dialect) for the preparation jobs, used by the tests.
 
 Each constant computes, over views named like the input tables, the columns
 a job promises.  The SQL is written independently of the Spark code so the
