@@ -239,3 +239,21 @@ def test_declared_schema_is_checked(spark):
     df = spark.createDataFrame([("a", "1")], "global_place_id string, restaurant_key string")
     with pytest.raises(SchemaMismatch):
         check_schema(df, PARTNER_SCHEMA)
+
+
+def test_distributed_quantiles_equal_buffered_ones(spark):
+    import random
+
+    rnd = random.Random(5)
+    # One hot group holds most rows; values mix ties and continuous draws.
+    rows = [("hot" if rnd.random() < 0.6 else rnd.choice("abc"),
+             float(rnd.randint(0, 50)) if rnd.random() < 0.5 else rnd.random()) for _ in range(3000)]
+    rows += [("single", 3.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    levels = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    spread = {r["g"]: (r["n"], r["quantiles"]) for r in stats.exact_quantiles(df, "x", levels, ["g"], small_group_values=0).collect()}
+    buffered = {r["g"]: (r["n"], r["quantiles"]) for r in stats.exact_quantiles(df, "x", levels, ["g"]).collect()}
+    assert set(spread) == set(buffered) == {"hot", "a", "b", "c", "single"}
+    for g, (n, qs) in buffered.items():
+        assert spread[g][0] == n
+        assert all(abs(a - b) < 1e-12 for a, b in zip(spread[g][1], qs))

@@ -20,7 +20,17 @@ from venuelens.session import ensure_checkpoint_dir
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(df: DataFrame, value: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+# Largest group whose values may sit in one aggregation buffer.
+SMALL_GROUP_VALUES = 1_000_000
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    levels: Sequence[float],
+    by: Sequence[str] = (),
+    small_group_values: int = SMALL_GROUP_VALUES,
+) -> DataFrame:
     """One row per group: ``by`` columns, ``n`` and ``quantiles`` (array in level order).
 
     The values are range-partitioned and sorted by (group, value), so a group
@@ -29,11 +39,21 @@ def exact_quantiles(df: DataFrame, value: str, levels: Sequence[float], by: Sequ
     counts of the group in earlier partitions (a table of partitions x groups).
     Only the rows at the needed ranks are then picked; quantile q of n values
     interpolates between ranks floor(q (n-1)) and ceil(q (n-1)).
+
+    When a first count proves every group holds at most ``small_group_values``
+    values, one exact ``percentile`` aggregate gives the same result with less
+    work, since its per-group buffer is then bounded.
     """
     by = list(by)
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= small_group_values:
+        qs = F.array(*[F.lit(float(q)) for q in levels])
+        return vals.groupBy(*by).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"), F.percentile("_v", qs).alias("quantiles")
+        )
+    ensure_checkpoint_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ordered = (
         vals.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
