@@ -103,7 +103,7 @@ class ModelRun:
         self.model_input()
         self.run.encoder()
         tasks = [lambda m=m: self.model_path(m) for m in MODELS] + [lambda m=m: self.oof(m) for m in MODELS]
-        reg._run_parallel(tasks, 4)
+        reg.run_concurrently(tasks, 4)
 
     def metrics(self) -> DataFrame:
         frames = [metrics_long(regression_metrics(self.oof(m), "score", "predicted_score"), m) for m in MODELS]
