@@ -101,12 +101,10 @@ def clustering_cost(df: DataFrame, centres: Sequence[Sequence[float]], features:
 
 
 def restart_costs(df: DataFrame, models: Sequence[KMeansModel], k: int, features: str = "features") -> list[tuple[int, int, float]]:
-    """(k, start, cost) of every start."""
-    out = []
-    for start, model in enumerate(models):
-        cost = clustering_cost(df, model_centres(model), features).collect()[0]["cost"]
-        out.append((k, start, float(cost)))
-    return out
+    """(k, start, cost) of every start, all starts in one pass over the rows."""
+    nearest = [nearest_centre(F.col(features), model_centres(m)).alias(f"_b{i}") for i, m in enumerate(models)]
+    sums = df.select(*nearest).agg(*[F.sum(f"_b{i}.distance").alias(f"c{i}") for i in range(len(models))]).collect()[0]
+    return [(k, start, float(sums[f"c{start}"])) for start in range(len(models))]
 
 
 def kept_start(costs: Sequence[tuple[int, int, float]]) -> int:
