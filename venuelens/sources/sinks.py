@@ -56,7 +56,10 @@ def write_report(lines: DataFrame, path: str, text_column: str = "line", partiti
 
 
 def _attempt_id() -> str:
-    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-" + uuid.uuid4().hex[:8]
+    """Attempt ids sort in time order: one clock reading gives seconds and nanoseconds."""
+    now = time.time_ns()
+    seconds, nanos = divmod(now, 1_000_000_000)
+    return time.strftime("%Y%m%d%H%M%S", time.gmtime(seconds)) + f"{nanos:09d}-" + uuid.uuid4().hex[:8]
 
 
 def append_run_metrics(metrics: DataFrame, run_id: str, table_path: str) -> None:
