@@ -119,7 +119,5 @@ class ScoringRun:
         )
 
     def population_features(self) -> DataFrame:
-        """Encoded features of the whole scoring population."""
-        return self.ws.stage(
-            "population_features", lambda: self.prospect_features().unionByName(self.train_features())
-        )
+        """Encoded features of the whole scoring population: the union of the two stored encodings."""
+        return self.prospect_features().unionByName(self.train_features())
