@@ -76,8 +76,7 @@ def extract_area_population(spark: SparkSession, data_dir: str, area: str = "SE"
 
     run = ScoringRun(spark, data_dir)
     rows = run.population().where(F.col("restaurant_area") == F.lit(area))
-    folder = run.ws.build_once(f"extract_area_{area}", lambda path: write_delimited(rows, path))
-    del folder
+    run.ws.build_once(f"extract_area_{area}", lambda path: write_delimited(rows, path))
     return rows
 
 

@@ -152,12 +152,9 @@ def rescore_from_saved_models(spark: SparkSession, data_dir: str, options: Train
     folder and must equal the stored ones exactly.
     """
     mr = ModelRun(spark, data_dir, options)
-    stored = batch_predict(spark, data_dir, options)
+    batch_predict(spark, data_dir, options)  # the storing run: models and its predictions are stored
     fresh = spark.newSession()
-    rescored = _population_predictions(mr, fresh)
-    out = mr.ws.stage("rescored_predictions", lambda: rescored)
-    del stored
-    return out
+    return mr.ws.stage("rescored_predictions", lambda: _population_predictions(mr, fresh))
 
 
 def record_run_metrics(metrics: DataFrame, run_id: str, table_path: str) -> DataFrame:
