@@ -22,6 +22,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 # Largest group whose values may sit in one aggregation buffer.
 SMALL_GROUP_VALUES = 1_000_000
+# Most groups whose rank tables are broadcast to every task.
+BROADCAST_GROUPS = 10_000
 
 
 def exact_quantiles(
@@ -47,7 +49,8 @@ def exact_quantiles(
     by = list(by)
     spark = df.sparkSession
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.count(F.lit(1))).collect()[0]
+    largest, groups = (sizes[0] or 0), sizes[1]
     if largest <= small_group_values:
         qs = F.array(*[F.lit(float(q)) for q in levels])
         return vals.groupBy(*by).agg(
@@ -69,7 +72,14 @@ def exact_quantiles(
             "n": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    ranked = ordered.join(F.broadcast(offsets), ["_pid", *by]).select(
+    # Offsets have one row per (partition, group) and targets a few per group: broadcast them only
+    # when the group count is proven small, else let the planner pick a shuffle join.
+    small = groups <= BROADCAST_GROUPS
+
+    def maybe_broadcast(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
+    ranked = ordered.join(maybe_broadcast(offsets), ["_pid", *by]).select(
         *by, "n", "_v", (F.col("_off") + F.col("_mid") - F.col("_m0")).alias("_rank")
     )
     # For every group and level: the two ranks that bracket q (n - 1).
@@ -78,7 +88,7 @@ def exact_quantiles(
     targets = groups.select(*by, "n", F.inline(level_rows)).withColumn("_pos", F.col("_q") * (F.col("n") - 1))
     targets = targets.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
     wanted = targets.select(*by, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.join(F.broadcast(wanted), [*by, "_rank"]).select(*by, "_rank", "_v")
+    picked = ranked.join(maybe_broadcast(wanted), [*by, "_rank"]).select(*by, "_rank", "_v")
     lo = picked.select(*by, F.col("_rank").alias("_lo"), F.col("_v").alias("_lv"))
     hi = picked.select(*by, F.col("_rank").alias("_hi"), F.col("_v").alias("_hv"))
     joined = targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
