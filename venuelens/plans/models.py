@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,18 +71,22 @@ class ModelRun:
         """Held-out predictions of ``model``, each fold stored as it finishes."""
 
         def build() -> DataFrame:
-            data = self._data(model)
+            # One persisted matrix serves all folds of this model; released once they are stored.
+            data = self._data(model).persist(StorageLevel.MEMORY_AND_DISK)
 
             def write_fold(k, make):
                 return self.ws.stage(f"oof_{model}_fold{k}", make)
 
-            preds = reg.out_of_fold_predictions(
-                data,
-                self.options.boosting.estimator(),
-                self.options.folds,
-                parallelism=parallelism(self.spark, self.options.folds),
-                write_fold=write_fold,
-            )
+            try:
+                preds = reg.out_of_fold_predictions(
+                    data,
+                    self.options.boosting.estimator(),
+                    self.options.folds,
+                    parallelism=parallelism(self.spark, self.options.folds),
+                    write_fold=write_fold,
+                )
+            finally:
+                data.unpersist()
             labels = self.model_input().select("global_place_id", "score")
             return preds.join(labels, "global_place_id").select(
                 "global_place_id", F.lit(model).alias("model"), "fold", "score", "predicted_score"

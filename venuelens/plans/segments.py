@@ -6,6 +6,7 @@ prospects and qualified partners together, for k = 3 and k = 10.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,14 @@ class SegmentRun:
         """Fit every start of k, store the kept model and the start costs; return the model folder."""
 
         def build(folder: str) -> None:
+            # One persisted copy serves every start (MLlib would cache one per fit otherwise).
             data = assemble(self.run.population_features().select("global_place_id", "features"), None)
-            models = seg.fit_kmeans_starts(data, k, self.options, parallelism=self.spark.sparkContext.defaultParallelism)
-            costs = seg.restart_costs(data, models, k)
+            data = data.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                models = seg.fit_kmeans_starts(data, k, self.options, parallelism=self.spark.sparkContext.defaultParallelism)
+                costs = seg.restart_costs(data, models, k)
+            finally:
+                data.unpersist()
             kept = seg.kept_start(costs)
             models[kept].write().save(f"{folder}/model")
             rows = [(kk, s, c, 1 if s == kept else 0) for kk, s, c in costs]
