@@ -95,7 +95,7 @@ def test_stream_prices_equal_batch_whatever_the_batches(spark, small_dir, scratc
     for i, part in enumerate(parts):
         part.write.parquet(f"{landing}/part={i}")
         lines = mp.menu_line_stream(spark, f"{landing}/part=*/*.parquet", MENU_SCHEMA, files_per_trigger=1)
-        mp.run_menu_price_stream(lines, ws)
+        mp.run_menu_price_stream(lines, ws, compact_every=2)
     got = mp.read_menu_prices(spark, ws)
     want = preparation.avg_main_price(spark, small_dir)
     joined = got.alias("g").join(want.alias("w"), "rest_key", "full")

@@ -6,6 +6,10 @@ changes are written once, as a committed folder named by its batch id, so a
 batch replayed after a stop is not written twice.  The result table takes,
 for every key, the row of its latest batch; the average is sum / count, so it
 does not depend on arrival order or batch sizes.
+
+Every ``compact_every`` batches the merged result so far is stored as a
+snapshot, so a reader merges one snapshot and the batches after it rather
+than the whole log.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from venuelens.operators.menus import MAIN_CATEGORY, flag_bundles
 from venuelens.sources.workspace import HadoopFiles, Workspace
 
 BATCH_PREFIX = "batch_"
+SNAPSHOT_PREFIX = "snapshot_"
 
 
 def menu_line_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None,
@@ -39,7 +44,9 @@ def running_price_sums(lines: DataFrame) -> DataFrame:
     return kept.groupBy("rest_key").agg(F.sum("item_price").alias("price_sum"), F.count(F.lit(1)).alias("lines"))
 
 
-def run_menu_price_stream(lines: DataFrame, ws: Workspace, name: str = "stream_menu_prices") -> None:
+def run_menu_price_stream(
+    lines: DataFrame, ws: Workspace, name: str = "stream_menu_prices", compact_every: int = 20
+) -> None:
     """Process every available line, then stop; progress and state live in the workspace."""
     updates = ws.path(name, "updates")
 
@@ -49,6 +56,9 @@ def run_menu_price_stream(lines: DataFrame, ws: Workspace, name: str = "stream_m
             f"{BATCH_PREFIX}{batch_id:012d}",
             lambda folder: batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.parquet(folder),
         )
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = _merged_changes(ws.spark, ws, name)
+            out.build_once(f"{SNAPSHOT_PREFIX}{batch_id:012d}", lambda folder: merged.write.parquet(folder))
 
     query = (
         running_price_sums(lines)
@@ -61,21 +71,36 @@ def run_menu_price_stream(lines: DataFrame, ws: Workspace, name: str = "stream_m
     query.awaitTermination()
 
 
-def read_menu_prices(spark: SparkSession, ws: Workspace, name: str = "stream_menu_prices") -> DataFrame:
-    """The current result: latest (sum, count) per key, as (rest_key, avg_main_price, lines)."""
-    updates = Workspace(spark, ws.path(name, "updates"))
+def _committed_names(spark: SparkSession, root: str) -> list[str]:
     files = HadoopFiles(spark)
-    folders = []
+    if not files.exists(root):
+        return []
+    return sorted({p.rsplit("/", 2)[-2] for p, _l, _m in files.listing(root) if p.endswith("/_COMMITTED")})
+
+
+def _merged_changes(spark: SparkSession, ws: Workspace, name: str) -> DataFrame | None:
+    """Latest (rest_key, price_sum, lines, batch_id) per key: the newest snapshot plus later batches."""
     root = ws.path(name, "updates")
-    if files.exists(root):
-        names = sorted({p.rsplit("/", 2)[-2] for p, _l, _m in files.listing(root) if p.endswith("/_COMMITTED")})
-        folders = [updates.committed(n) for n in names if n.startswith(BATCH_PREFIX)]
+    updates = Workspace(spark, root)
+    names = _committed_names(spark, root)
+    snapshots = [n for n in names if n.startswith(SNAPSHOT_PREFIX)]
+    since = int(snapshots[-1][len(SNAPSHOT_PREFIX):]) if snapshots else -1
+    folders = [updates.committed(snapshots[-1])] if snapshots else []
+    folders += [updates.committed(n) for n in names if n.startswith(BATCH_PREFIX) and int(n[len(BATCH_PREFIX):]) > since]
     if not folders:
+        return None
+    changes = spark.read.parquet(*folders).select("rest_key", "price_sum", "lines", "batch_id")
+    latest = changes.groupBy("rest_key").agg(F.max_by(F.struct("price_sum", "lines", "batch_id"), F.col("batch_id")).alias("s"))
+    return latest.select("rest_key", "s.price_sum", "s.lines", "s.batch_id")
+
+
+def read_menu_prices(spark: SparkSession, ws: Workspace, name: str = "stream_menu_prices") -> DataFrame:
+    """The current result: latest (sum, count) per key, as (rest_key, avg_main_price, lines)."""
+    merged = _merged_changes(spark, ws, name)
+    if merged is None:
         return spark.createDataFrame([], "rest_key bigint, avg_main_price double, lines bigint")
-    changes = spark.read.parquet(*folders)
-    latest = changes.groupBy("rest_key").agg(F.max_by(F.struct("price_sum", "lines"), F.col("batch_id")).alias("s"))
-    return latest.select(
+    return merged.select(
         "rest_key",
-        (F.col("s.price_sum") / F.col("s.lines")).alias("avg_main_price"),
-        F.col("s.lines").cast("bigint").alias("lines"),
+        (F.col("price_sum") / F.col("lines")).alias("avg_main_price"),
+        F.col("lines").cast("bigint").alias("lines"),
     )
