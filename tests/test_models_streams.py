@@ -80,11 +80,20 @@ def test_kmeans_laws(spark, small_dir):
         assert all(r["cost"] >= 0 for r in rows)
         used = {r["cluster"] for r in assigned.where(F.col("k") == k).collect()}
         assert used == set(range(len(used)))
-        centres = seg.model_centres(sr.model(k))
+        centres = sr.centres(k)
         features = sr.run.population_features().select("global_place_id", "features")
         nearest = seg.assign_to_centres(features, centres, k, places=None)
         total = nearest.agg(F.sum("distance")).collect()[0][0]
         assert total == pytest.approx(kept[0]["cost"])
+        # Laws from the output alone: each record is nearest to its own cluster's member mean.
+        members = assigned.where(F.col("k") == k).join(features, "global_place_id")
+        width = len(centres[0])
+        means = members.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(width)]).collect()
+        mean_centres = {r["cluster"]: [r[f"m{i}"] for i in range(width)] for r in means}
+        ordered = [mean_centres[c] for c in sorted(mean_centres)]
+        check = seg.assign_to_centres(features, ordered, k, places=None).select("global_place_id", F.col("cluster").alias("nearest"))
+        mismatched = members.join(check, "global_place_id").where("cluster <> nearest").count()
+        assert mismatched == 0
 
 
 def test_stream_prices_equal_batch_whatever_the_batches(spark, small_dir, scratch):

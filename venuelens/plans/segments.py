@@ -41,10 +41,18 @@ class SegmentRun:
             try:
                 models = seg.fit_kmeans_starts(data, k, self.options, parallelism=self.spark.sparkContext.defaultParallelism)
                 costs = seg.restart_costs(data, models, k)
+                kept = seg.kept_start(costs)
+                # Finish the kept start to a fixed point within the iteration budget.
+                budget = self.options.max_iter - models[kept].summary.numIter
+                centres = seg.lloyd_polish(data, seg.model_centres(models[kept]), budget)
+                polished = seg.clustering_cost(data, centres).collect()[0]["cost"]
             finally:
                 data.unpersist()
-            kept = seg.kept_start(costs)
+            costs[kept] = (k, kept, float(polished))
             models[kept].write().save(f"{folder}/model")
+            self.spark.createDataFrame(
+                [(j, [float(v) for v in c]) for j, c in enumerate(centres)], "cluster int, centre array<double>"
+            ).coalesce(1).write.parquet(f"{folder}/centres")
             rows = [(kk, s, c, 1 if s == kept else 0) for kk, s, c in costs]
             self.spark.createDataFrame(rows, "k int, start int, cost double, kept int").coalesce(1).write.parquet(
                 f"{folder}/starts"
@@ -53,8 +61,14 @@ class SegmentRun:
         return self.ws.build_once(f"kmeans_k{k}", build)
 
     def model(self, k: int) -> KMeansModel:
+        """The stored MLlib model of the kept start (before the final Lloyd steps)."""
         return KMeansModel.read().session(self.spark).load(f"{self._fit(k)}/model")
 
+    def centres(self, k: int) -> list[list[float]]:
+        """Final centres of the kept start of k."""
+        rows = self.spark.read.parquet(f"{self._fit(k)}/centres").collect()
+        return [list(r["centre"]) for r in sorted(rows, key=lambda r: r["cluster"])]
+
     def starts(self, k: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._fit(k)}/starts")
 
@@ -71,8 +85,7 @@ class SegmentRun:
             data = assemble(self.run.population_features().select("global_place_id", "features"), None)
             frames = []
             for k in KS:
-                centres = seg.model_centres(self.model(k))
-                assigned = seg.assign_to_centres(data, centres, k, places=None).select("global_place_id", "k", "cluster")
+                assigned = seg.assign_to_centres(data, self.centres(k), k, places=None).select("global_place_id", "k", "cluster")
                 frames.append(assigned)
             both = frames[0].unionByName(frames[1])
             used = both.groupBy("k", "cluster").count().select("k", "cluster")
@@ -229,7 +242,7 @@ def fitted_views(spark: SparkSession, data_dir: str) -> SegmentViews:
     """Segment views on the centres of the stored clusterings."""
     sr = SegmentRun(spark, data_dir)
     sr.fit_all()
-    return SegmentViews(sr.run, {k: seg.model_centres(sr.model(k)) for k in KS})
+    return SegmentViews(sr.run, {k: sr.centres(k) for k in KS})
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
