@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: preparation, scorecard, audits, features, models, segments."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: menu prices and prospect encoding."""
