@@ -31,8 +31,11 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="venuelens-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        # No shared folder configured: give the tests their own work and checkpoint folder.
+        folder = tempfile.mkdtemp(prefix="venuelens-test-")
+        session.conf.set("venuelens.workspace", folder)
+        session.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
     yield session
     session.stop()
 

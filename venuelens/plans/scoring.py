@@ -17,9 +17,13 @@ def build_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ScoringRun(spark, data_dir)
     card = run.scorecard(CURRENT)
     repeated = run.ws.stage("scorecard_repeated_keys_current", lambda: sc.repeated_keys(run.qualified(CURRENT)))
-    found = repeated.count()
+    found = repeated.select("restaurant_key").distinct().count()
     if found:
-        log.warning("%d restaurant keys sit on more than one qualified record; see %s", found, run.ws.path("scorecard_repeated_keys_current"))
+        log.warning(
+            "%d restaurant keys sit on more than one qualified record; see %s",
+            found,
+            run.ws.path("scorecard_repeated_keys_current"),
+        )
     return card
 
 

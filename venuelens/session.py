@@ -4,7 +4,7 @@ Jobs write stage tables, fitted models and stream checkpoints below one work
 folder.  On a cluster that folder must be shared storage, so it is taken from
 the session: ``venuelens.workspace`` if set, else ``spark.checkpoint.dir``.
 Only a local-mode session without either setting gets a fresh temporary
-folder, and the session is told about it so that every job of the session
+folder, recorded as ``venuelens.workspace`` so that every job of the session
 shares it.
 """
 
@@ -59,7 +59,8 @@ def work_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} (or {WORKSPACE_CONF}) to a shared folder before running jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="venuelens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        # spark.checkpoint.dir is fixed at start-up; record the folder in the library's own setting.
+        spark.conf.set(WORKSPACE_CONF, root)
     ensure_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
@@ -72,7 +73,7 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return
-    base = root or spark.conf.get(CHECKPOINT_CONF, None)
+    base = root or spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WORKSPACE_CONF, None)
     if base:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
 
