@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuelens.session import ensure_checkpoint_dir
+from venuelens.session import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -56,7 +56,7 @@ def exact_quantiles(
         return vals.groupBy(*by).agg(
             F.count(F.lit(1)).cast("bigint").alias("n"), F.percentile("_v", qs).alias("quantiles")
         )
-    ensure_checkpoint_dir(spark)
+    work_root(spark)  # makes sure the checkpoint folder for the sorted values is set
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ordered = (
         vals.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
