@@ -33,8 +33,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-#: One random-looking value per byte, equal for both cases of a letter.
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[LOWER]
+#: One random-looking value per byte; in the second table equal for both cases of a letter.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+CASELESS = EXACT[LOWER]
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -99,11 +100,13 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Case-insensitive 64-bit hashes of byte spans."""
+def span_hashes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = CASELESS
+) -> np.ndarray:
+    """64-bit hashes of byte spans, blind to the case of A-Z by default."""
     up, down = _Powers.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
