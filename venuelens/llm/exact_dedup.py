@@ -34,6 +34,8 @@ _ARROW_RUNS = pa.schema(
     ]
 )
 
+#: Bytes of a text that its sort key starts with.
+HEAD_BYTES = 32
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -112,9 +114,12 @@ def group_equal_texts(docs: DataFrame, keep: str = "smallest", normalise: Column
     sign = -1 if keep == "smallest" else 1
     text = F.coalesce(F.col("text") if normalise is None else normalise, F.lit("")).cast("binary")
     rows = docs.select((F.col("doc_id").cast("long") * sign).alias("doc_id"), text.alias("text"))
+    # The order of the texts is that of their first bytes, then of a hash, so the sampled splitters stay short.
+    rows = rows.withColumns({"head": F.substring("text", 1, HEAD_BYTES), "hash": F.xxhash64("text")})
     runs = (
-        rows.repartitionByRange("text", "doc_id")
-        .sortWithinPartitions("text", "doc_id")
+        rows.repartitionByRange("head", "hash", "doc_id")
+        .sortWithinPartitions("head", "hash", "text", "doc_id")
+        .select("doc_id", "text")
         .mapInArrow(_mark_runs, _RUN_SCHEMA)
     )
     runs = written(runs, "equal-texts")
