@@ -69,14 +69,24 @@ def _sum_deciles(deciles: Sequence[int], measure: str) -> Column:
 
 
 def record_metrics(qualified: DataFrame) -> DataFrame:
-    """Per-record decile metrics from the wide histogram (no shuffle)."""
-    top_orders = _sum_deciles(TOP_BAND, "orders")
-    top_customers = _sum_deciles(TOP_BAND, "customers")
-    all_orders = _sum_deciles(DECILES, "orders")
-    all_customers = _sum_deciles(DECILES, "customers")
+    """Decile metrics of every record.
+
+    Top-band figures are those of the restaurant key: counts are summed over its
+    records in one narrow aggregate.  Mean deciles are the record's own.
+    """
+    own = {
+        "_top_orders": _sum_deciles(TOP_BAND, "orders"),
+        "_top_customers": _sum_deciles(TOP_BAND, "customers"),
+        "_all_orders": _sum_deciles(DECILES, "orders"),
+        "_all_customers": _sum_deciles(DECILES, "customers"),
+    }
+    by_key = qualified.groupBy(F.col("restaurant_key").alias("_key"))
+    by_key = by_key.agg(*[F.sum(value).alias(name) for name, value in own.items()]).where("_key IS NOT NULL")
+    top_orders, top_customers, all_orders, all_customers = (F.coalesce(name, value) for name, value in own.items())
     order_counts = [F.col(decile_column(d, "orders")) for d in DECILES]
     customer_counts = [F.col(decile_column(d, "customers")) for d in DECILES]
-    return qualified.withColumns(
+    keyed = qualified.join(by_key, F.col("restaurant_key") == F.col("_key"), "left")
+    metrics = keyed.withColumns(
         {
             "top_orders_pcn": percent(top_orders, all_orders),
             "top_customers_pcn": percent(top_customers, all_customers),
@@ -89,6 +99,7 @@ def record_metrics(qualified: DataFrame) -> DataFrame:
             ),
         }
     )
+    return metrics.drop("_key", *own)
 
 
 def quantile_levels(q: int) -> list[float]:

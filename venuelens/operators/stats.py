@@ -92,7 +92,7 @@ def exact_quantiles(
     lo = picked.select(*by, F.col("_rank").alias("_lo"), F.col("_v").alias("_lv"))
     hi = picked.select(*by, F.col("_rank").alias("_hi"), F.col("_v").alias("_hv"))
     joined = targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-    interp = F.when(F.col("_lo") == F.col("_hi"), F.col("_lv")).otherwise(
+    interp = F.when(F.col("_lv") == F.col("_hv"), F.col("_lv")).otherwise(
         (F.col("_hi") - F.col("_pos")) * F.col("_lv") + (F.col("_pos") - F.col("_lo")) * F.col("_hv")
     )
     per_level = joined.select(*by, "n", "_li", interp.alias("_qv"))

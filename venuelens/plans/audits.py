@@ -103,13 +103,15 @@ def lookup_prev_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_rating_from_prev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current drop with its maps rating overwritten by the previous drop's value, written as a new drop."""
     run = ScoringRun(spark, data_dir)
+    current = run.partners_raw(CURRENT)
     patched = run.ws.stage(
         "patched_partner_outlets",
         lambda: audit.patch_column(
-            run.partners_raw(CURRENT), run.partners_raw(PREVIOUS), "restaurant_key", "maps_rating", "global_place_id"
-        ),
+            current, run.partners_raw(PREVIOUS), "restaurant_key", "maps_rating", "global_place_id"
+        ).select(current.columns),
     )
-    return patched
+    before = current.select("global_place_id", F.col("maps_rating").alias("maps_rating_before"))
+    return patched.join(before, "global_place_id").select(*current.columns, "maps_rating_before")
 
 
 def scores_fallen_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.text import split_tags, tag_counts
 from venuelens.operators import ingest, menus
-from venuelens.operators.qualify import qualification_funnel as funnel
+from venuelens.operators.qualify import QualifyOptions, qualification_funnel as funnel
 from venuelens.plans.stages import CURRENT, ScoringRun
 from venuelens.sources.tables import PLATFORM_FIELDS, add_missing_columns
 
@@ -57,9 +57,11 @@ def prepare_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ScoringRun(spark, data_dir).prepared_prospects()
 
 
-def qualify_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualify_partners(
+    spark: SparkSession, data_dir: str, options: QualifyOptions = QualifyOptions()
+) -> DataFrame:
     """Qualified current partners with all prepared columns."""
-    return ScoringRun(spark, data_dir).qualified(CURRENT)
+    return ScoringRun(spark, data_dir, options).qualified(CURRENT)
 
 
 def qualification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

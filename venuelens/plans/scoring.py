@@ -7,14 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import scorecard as sc
+from venuelens.operators.qualify import QualifyOptions
 from venuelens.plans.stages import CURRENT, ScoringRun
 
 log = logging.getLogger(__name__)
 
 
-def build_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    qualify_options: QualifyOptions = QualifyOptions(),
+    scorecard_options: sc.ScorecardOptions = sc.ScorecardOptions(),
+) -> DataFrame:
     """The scorecard of the current drop, plus a report of keys on several qualified records."""
-    run = ScoringRun(spark, data_dir)
+    run = ScoringRun(spark, data_dir, qualify_options, scorecard_options)
     card = run.scorecard(CURRENT)
     repeated = run.ws.stage("scorecard_repeated_keys_current", lambda: sc.repeated_keys(run.qualified(CURRENT)))
     found = repeated.select("restaurant_key").distinct().count()

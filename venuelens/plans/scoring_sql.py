@@ -9,6 +9,10 @@ def _sum(measure: str, deciles) -> str:
     return " + ".join(f"coalesce(decile_{d}_{measure}, 0)" for d in deciles)
 
 
+def _key_sum(measure: str, deciles) -> str:
+    return f"(sum({_sum(measure, deciles)}) OVER (PARTITION BY restaurant_key))"
+
+
 def _weighted(measure: str) -> str:
     return " + ".join(f"{d} * coalesce(decile_{d}_{measure}, 0)" for d in range(1, 11))
 
@@ -36,9 +40,9 @@ def scorecard_cte(qualified: str, name: str) -> str:
     """CTE ``name``: the scorecard of the qualified rows in CTE ``qualified``."""
     return f"""{name}_metrics AS (
     SELECT *,
-        {_pct(_sum('orders', TOP), _sum('orders', ALL))} AS top_orders_pcn,
-        {_pct(_sum('customers', TOP), _sum('customers', ALL))} AS top_customers_pcn,
-        coalesce(round_even((({_sum('orders', TOP)})::DOUBLE / nullif({_sum('customers', TOP)}, 0)) * 100, 0) / 100, 0.0)
+        {_pct(_key_sum('orders', TOP), _key_sum('orders', ALL))} AS top_orders_pcn,
+        {_pct(_key_sum('customers', TOP), _key_sum('customers', ALL))} AS top_customers_pcn,
+        coalesce(round_even((({_key_sum('orders', TOP)})::DOUBLE / nullif({_key_sum('customers', TOP)}, 0)) * 100, 0) / 100, 0.0)
             AS top_repeat_orders,
         {_finite(f"({_weighted('orders')})::DOUBLE / nullif(decile_total_orders, 0)")} AS mean_decile_order,
         {_finite(f"({_weighted('customers')})::DOUBLE / nullif(decile_total_customers, 0)")} AS mean_decile_customer

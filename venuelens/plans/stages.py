@@ -41,7 +41,8 @@ class ScoringRun:
         self.data_dir = data_dir.rstrip("/")
         self.qualify_options = qualify_options
         self.scorecard_options = scorecard_options
-        self.ws = workspace or workspace_for(spark, self.data_dir)
+        # Options decide what the stages hold, so runs with other options keep their own.
+        self.ws = (workspace or workspace_for(spark, self.data_dir)).scoped("run", (qualify_options, scorecard_options))
 
     # -- raw inputs ---------------------------------------------------------
     def partners_raw(self, drop: str = CURRENT) -> DataFrame:

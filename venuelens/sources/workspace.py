@@ -51,8 +51,8 @@ class HadoopFiles:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._fs(path).create(self._path(path), False)
+    def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        stream = self._fs(path).create(self._path(path), replace)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
@@ -93,9 +93,9 @@ class Workspace:
     def committed(self, name: str) -> str | None:
         """Folder of the committed attempt of ``name``, or None."""
         marker = self.path(name, COMMIT_MARKER)
-        if not self.files.exists(marker):
-            return None
-        return self.path(name, self.files.read_text(marker).strip())
+        attempt = self.files.read_text(marker).strip() if self.files.exists(marker) else ""
+        # A writer that stopped while committing leaves an empty marker, which counts as none.
+        return self.path(name, attempt) if attempt else None
 
     def new_attempt(self, name: str) -> tuple[str, str]:
         attempt = _attempt_id()
@@ -103,12 +103,12 @@ class Workspace:
 
     def commit(self, name: str, attempt: str) -> str:
         marker = self.path(name, COMMIT_MARKER)
-        if not self.files.exists(marker):
+        if self.committed(name) is None:
             try:
-                self.files.write_text(marker, attempt)
+                self.files.write_text(marker, attempt, replace=self.files.exists(marker))
                 return self.path(name, attempt)
             except Exception:  # another writer created the marker first
-                if not self.files.exists(marker):
+                if self.committed(name) is None:
                     raise
         # Another writer committed first; keep its result.
         return self.committed(name)
@@ -141,11 +141,8 @@ class Workspace:
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     digest = hashlib.sha1(data_dir.rstrip("/").encode())
-    try:
-        for name, length, mtime in HadoopFiles(spark).listing(data_dir):
-            digest.update(f"{name}|{length}|{mtime}".encode())
-    except Exception:  # an unlisted source still gets a stable key from its path
-        pass
+    for name, length, mtime in HadoopFiles(spark).listing(data_dir):
+        digest.update(f"{name}|{length}|{mtime}".encode())
     return digest.hexdigest()[:12]
 
 
