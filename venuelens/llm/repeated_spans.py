@@ -3,16 +3,22 @@
 Every string of ``length`` bytes has an anchor: the place of its smallest
 ``GRAM``-byte hash, the leftmost on ties.  Equal strings have equal anchors, so
 a string can repeat only where its anchor's hash repeats.  Neighbouring strings
-mostly share an anchor and are judged together: if each run of strings around
-an anchor hash occurs at least twice as a whole, all of them repeat.  Only where
-some run is unique, which is at the edges of repeated passages, are single
-strings counted.  The result is exact, and what is shuffled is about one row per
-eighty bytes of text instead of one per byte.
+mostly share an anchor and are judged together as a run.  A run has a core, the
+bytes that all its strings hold, and a whole, the bytes that they cover:
+
+* if the whole occurs twice, all strings of the run repeat;
+* if the core occurs once, none does;
+* otherwise the run is cut into shorter ones, down to single strings.
+
+Runs with equal wholes are cut once, whatever their number.  The result is
+exact, and what is shuffled is about one row per eighty bytes of text and a few
+rows for each edge of a repeated passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +31,12 @@ from .staging import written
 
 REPEAT_BYTES = 200
 GRAM = 32
+#: Most strings in the runs of each further pass; the last one judges single strings.
+WIDTHS = (16, 1)
 #: Low bits of an anchor key that hold its place, for the leftmost of equal hashes.
 PLACE_BITS = 24
+RUN = ("start", "count", "place", "core", "whole")
+RUN_SCHEMA = "row long, start long, count long, place long, core long, whole long"
 
 
 def _sliding_minimum(keys: np.ndarray, width: int) -> np.ndarray:
@@ -41,12 +51,11 @@ def _sliding_minimum(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(block: Block, length: int) -> dict[str, np.ndarray]:
-    """Runs of strings that share an anchor: text, start in it, number of strings, anchor hash, hash of the run."""
+    """Runs of strings that share an anchor: text, start in it, number of strings, place of the anchor, core and whole."""
     data, bounds = block.data, block.bounds
     gram = min(GRAM, length)
     if len(data) < length:
-        empty = np.zeros(0, dtype=np.int64)
-        return {"text": empty, "start": empty, "count": empty, "anchor": empty, "run": empty}
+        return dict.fromkeys(("text", "start", "count", "place", "core", "whole"), np.zeros(0, dtype=np.int64))
     at = np.arange(len(data) - gram + 1)
     hashes = span_hashes(data, at, at + gram, EXACT)
     low = np.uint64((1 << PLACE_BITS) - 1)
@@ -58,18 +67,43 @@ def anchored_runs(block: Block, length: int) -> dict[str, np.ndarray]:
     new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
-    begin, place = starts[first], (key[first] & low).astype(np.int64)
-    inside = ((place - begin) & int(low)).astype(np.uint64)
-    run = mix(span_hashes(data, begin, begin + count + length - 1, EXACT) + mix(inside * np.uint64(1 << 20) + count.astype(np.uint64)))
+    begin = starts[first]
+    place = begin + (((key[first] & low).astype(np.int64) - begin) & int(low))
+    offset = bounds[text[first]]
     return {
         "text": text[first],
-        "start": begin - bounds[text[first]],
+        "start": begin - offset,
         "count": count,
-        "anchor": (key[first] & ~low).view(np.int64),
-        "run": run.view(np.int64),
+        "place": place - offset,
+        "core": hashes[place].view(np.int64),
+        "whole": _whole(data, begin, count, place, length),
     }
 
 
+def _whole(data: np.ndarray, start: np.ndarray, count: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the bytes that a run covers, its number of strings and where its anchor lies."""
+    shape = mix((place - start).astype(np.uint64) * np.uint64(1 << 32) + count.astype(np.uint64))
+    return mix(span_hashes(data, start, start + count + length - 1, EXACT) + shape).view(np.int64)
+
+
+def cut_runs(data: np.ndarray, runs: dict[str, np.ndarray], width: int, length: int) -> dict[str, np.ndarray]:
+    """Cut runs of one text at every ``width`` strings, counted back from the anchor, so that equal strings are cut alike.
+
+    The core of a piece is that of a full piece, also where the run ends before.
+    """
+    start, count, place = runs["start"], runs["count"], runs["place"]
+    nearest, farthest = (place - start - count + 1) // width, (place - start) // width
+    pieces = farthest - nearest + 1
+    step = ranges(nearest, pieces)
+    start, end, place = (np.repeat(x, pieces) for x in (start, start + count, place))
+    last = place - step * width
+    first = last - width + 1
+    start = np.maximum(start, first)
+    count = np.minimum(end, last + 1) - start
+    core = span_hashes(data, last, first + length, EXACT).view(np.int64)
+    return {"start": start, "count": count, "place": place, "core": core, "whole": _whole(data, start, count, place, length)}
+
+
 def _number_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
@@ -84,27 +118,20 @@ def _find_runs(length: int):
             for block in text_blocks(batch.column(1), 1 << 20):
                 runs = anchored_runs(block, length)
                 runs["row"] = batch.column(0)[block.first : block.last].to_numpy()[runs.pop("text")]
-                yield pa.record_batch({k: runs[k] for k in ("row", "start", "count", "anchor", "run")})
+                yield pa.record_batch({k: runs[k] for k in ("row", *RUN)})
 
     return find
 
 
-def _hash_strings(length: int):
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(width: int, length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, text in enumerate(batch.column(1)):
-                data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                runs = batch.column(2)[k].values.flatten()
-                start = ranges(runs[0].to_numpy(), runs[1].to_numpy())
-                yield pa.record_batch(
-                    {
-                        "row": np.full(len(start), batch.column(0)[k].as_py()),
-                        "start": start,
-                        "string": span_hashes(data, start, start + length, EXACT).view(np.int64),
-                    }
-                )
+            for row, text, runs in zip(*batch.columns):
+                fields = dict(zip(("start", "count", "place"), (x.to_numpy() for x in runs.values.flatten())))
+                pieces = cut_runs(np.frombuffer(text.as_buffer(), dtype=np.uint8), fields, width, length)
+                yield pa.record_batch({"row": np.full(len(pieces["start"]), row.as_py()), **pieces})
 
-    return single
+    return cut
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +158,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _repeated(runs: DataFrame, length: int) -> DataFrame:
+    """Where the runs lie whose whole occurs more than once."""
+    twice = runs.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
+    return runs.join(twice, "whole").select("row", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
+
+
+def _unclear(runs: DataFrame) -> DataFrame:
+    """One run for each whole whose core other wholes have too."""
+    mixed = runs.groupBy("core").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
+    shared = runs.join(mixed, "core", "left_semi")
+    return shared.groupBy("whole").agg(F.min(F.struct("row", "start", "count", "place")).alias("run")).select("run.*")
+
+
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -141,21 +181,14 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     rows = written(rows.mapInArrow(_number_rows, "row long, doc_id long, text binary"), "numbered-texts")
-    schema = "row long, start long, count long, anchor long, run long"
-    runs = written(rows.select("row", "text").mapInArrow(_find_runs(length), schema), "anchored-runs")
-    seen = runs.groupBy("anchor", "run").agg(F.count("*").alias("n")).groupBy("anchor")
-    seen = seen.agg(F.sum("n").alias("n"), F.min("n").alias("least")).where("n > 1")
-    repeated = written(runs.join(seen, "anchor").select("row", "start", "count", (F.col("least") > 1).alias("whole")), "repeats")
-
-    single = repeated.where("not whole").groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    strings = rows.select("row", "text").join(single, "row").mapInArrow(
-        _hash_strings(length), "row long, start long, string long"
-    )
-    strings = written(strings, "single-strings")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    found = strings.join(twice, "string").select("row", "start", (F.col("start") + length).alias("end"))
-    whole = repeated.where("whole").select("row", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
-    spans = whole.unionByName(found).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    runs = written(rows.select("row", "text").mapInArrow(_find_runs(length), RUN_SCHEMA), "anchored-runs")
+    repeats = [_repeated(runs, length)]
+    for width in WIDTHS:
+        unclear = _unclear(runs).groupBy("row").agg(F.collect_list(F.struct("start", "count", "place")).alias("runs"))
+        texts = rows.select("row", "text").join(unclear, "row")
+        runs = written(texts.mapInArrow(_cut_texts(width, length), RUN_SCHEMA), "cut-runs")
+        repeats.append(_repeated(runs, length))
+    spans = reduce(DataFrame.unionByName, repeats).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_removed long, n_spans long, kept binary"
     )
