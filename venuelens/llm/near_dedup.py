@@ -249,7 +249,8 @@ def _links_in_families(rows: DataFrame, sets: DataFrame, families: DataFrame, si
     weights = members.groupBy("family").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    wanted = members.select("family", F.col("first_id"))
+    # Families grow with the corpus, so they are never broadcast.
+    wanted = members.select("family", F.col("first_id")).hint("merge")
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["first_id"])).select("family", "text")
     texts = texts.mapInArrow(_set_of_text(size), "family long, set_id long, text string")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
