@@ -185,11 +185,11 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     repeats = [_repeated(runs, length)]
     for width in WIDTHS:
         unclear = _unclear(runs).groupBy("row").agg(F.collect_list(F.struct("start", "count", "place")).alias("runs"))
-        texts = rows.select("row", "text").join(unclear, "row")
+        texts = rows.select("row", "text").join(unclear.hint("merge"), "row")  # grows with the corpus: no broadcast
         runs = written(texts.mapInArrow(_cut_texts(width, length), RUN_SCHEMA), "cut-runs")
         repeats.append(_repeated(runs, length))
     spans = reduce(DataFrame.unionByName, repeats).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return rows.join(spans.hint("merge"), "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_removed long, n_spans long, kept binary"
     )
 
