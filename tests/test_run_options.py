@@ -30,5 +30,7 @@ def test_a_date_ends_with_its_text(spark):
 def test_quantiles_between_equal_values_are_that_value(spark):
     rows = spark.createDataFrame([(7.3,)] * 90 + [(float(k),) for k in range(73)], "v double")
     levels = [k / 10 for k in range(11)]
-    one, other = (exact_quantiles(rows, "v", levels, small_group_values=n).first().quantiles for n in (10**6, 1))
+    one, other = (exact_quantiles(rows.repartition(n), "v", levels).first().quantiles for n in (1, 8))
+    values = sorted([7.3] * 90 + [float(k) for k in range(73)])
     assert one == other
+    assert one.count(7.3) == sum(values[int(162 * k / 10)] == values[-int(-162 * k // 10)] == 7.3 for k in range(11))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,7 +242,7 @@ def test_declared_schema_is_checked(spark):
         check_schema(df, PARTNER_SCHEMA)
 
 
-def test_distributed_quantiles_equal_buffered_ones(spark):
+def test_quantiles_equal_those_of_sorted_lists(spark):
     import random
 
     rnd = random.Random(5)
@@ -251,9 +252,34 @@ def test_distributed_quantiles_equal_buffered_ones(spark):
     rows += [("single", 3.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     levels = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    spread = {r["g"]: (r["n"], r["quantiles"]) for r in stats.exact_quantiles(df, "x", levels, ["g"], small_group_values=0).collect()}
-    buffered = {r["g"]: (r["n"], r["quantiles"]) for r in stats.exact_quantiles(df, "x", levels, ["g"]).collect()}
-    assert set(spread) == set(buffered) == {"hot", "a", "b", "c", "single"}
-    for g, (n, qs) in buffered.items():
-        assert spread[g][0] == n
-        assert all(abs(a - b) < 1e-12 for a, b in zip(spread[g][1], qs))
+    got = {r["g"]: (r["n"], r["quantiles"]) for r in stats.exact_quantiles(df, "x", levels, ["g"]).collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        values.sort()
+        expected = []
+        for q in levels:
+            at = q * (len(values) - 1)
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            expected.append(low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high)
+        assert got[g] == (len(values), expected)
+
+
+def test_quantile_edges_of_tied_scores_do_not_depend_on_partitions(spark):
+    # Positions 0, 1.5, 3, 4.5, 6 of 1, 7.3 (five times), 9: only exact ties give an edge of exactly 7.3.
+    df = spark.createDataFrame([(x,) for x in [1.0, 7.3, 7.3, 7.3, 7.3, 7.3, 9.0]], "x double")
+    for parts in (1, 3, 7):
+        row = stats.exact_quantiles(df.repartition(parts), "x", [0.0, 0.25, 0.5, 0.75, 1.0]).first()
+        assert (row.n, row.quantiles) == (7, [1.0, 7.3, 7.3, 7.3, 9.0])
+    none = stats.exact_quantiles(df.limit(0), "x", [0.5]).first()
+    assert (none.n, none.quantiles) == (0, None)
+
+
+def test_approximate_edges_interpolate_like_exact_ones(spark):
+    df = spark.createDataFrame([(float(i * i),) for i in range(48)] + [(None,)], "x double")
+    exact = scorecard.quantile_edges(df, "x", 10).first()[0]
+    approx = scorecard.quantile_edges(df, "x", 10, approx_accuracy=10_000).first()[0]
+    assert approx == pytest.approx(exact, abs=1e-9)

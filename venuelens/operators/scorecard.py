@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.numeric import finite_or_zero, percent, ratio, round_half_even, weighted_level_mean
-from venuelens.operators.stats import exact_quantiles
+from venuelens.operators.stats import exact_quantiles, interpolated
 from venuelens.sources.tables import DECILES, decile_column
 
 # Income bands over deciles: name and member deciles.
@@ -111,13 +112,20 @@ def quantile_edges(df: DataFrame, value: str, q: int, approx_accuracy: int | Non
     """One row with ``_edges``: distinct quantile edges of ``value`` at 0, 1/q, ..., 1.
 
     Exact edges interpolate linearly between ranks and come from a distributed
-    rank selection; ``approx_accuracy`` switches to ``percentile_approx``
-    (relative rank error 1/accuracy), a single aggregate with bounded sketches.
+    rank selection; ``approx_accuracy`` takes the values at these ranks from
+    ``percentile_approx`` (relative rank error 1/accuracy), one aggregate with
+    bounded sketches.
     """
     if approx_accuracy:
-        levels = F.array(*[F.lit(v) for v in quantile_levels(q)])
-        edges = F.percentile_approx(F.col(value), levels, approx_accuracy).cast("array<double>")
-        return df.agg(F.array_distinct(edges).alias("_edges"))
+        known = df.where(F.col(value).isNotNull())
+        count = known.count()
+        positions = [level * (count - 1) for level in quantile_levels(q)]
+        # The middle of a rank's share of the rows asks for exactly that rank.
+        shares = [(rank + 0.5) / max(count, 1) for p in positions for rank in (max(floor(p), 0), max(ceil(p), 0))]
+        sketch = known.agg(F.percentile_approx(value, [min(x, 1.0) for x in shares], approx_accuracy).alias("_at"))
+        edges = [interpolated(F.lit(p), F.col("_at")[2 * i], F.col("_at")[2 * i + 1]) for i, p in enumerate(positions)]
+        found = F.when(F.col("_at").isNotNull(), F.array_distinct(F.array(*edges)))
+        return sketch.select(found.cast("array<double>").alias("_edges"))
     exact = exact_quantiles(df, value, quantile_levels(q)).select(F.array_distinct("quantiles").alias("_edges"))
     empty = df.sparkSession.range(1).select(F.array().cast("array<double>").alias("_none"))
     return empty.join(exact, F.lit(True), "left").select(F.coalesce("_edges", "_none").alias("_edges"))

@@ -20,85 +20,56 @@ from venuelens.session import work_root
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-# Largest group whose values may sit in one aggregation buffer.
-SMALL_GROUP_VALUES = 1_000_000
-# Most groups whose rank tables are broadcast to every task.
-BROADCAST_GROUPS = 10_000
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    levels: Sequence[float],
-    by: Sequence[str] = (),
-    small_group_values: int = SMALL_GROUP_VALUES,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group: ``by`` columns, ``n`` and ``quantiles`` (array in level order).
 
-    The values are range-partitioned and sorted by (group, value), so a group
-    that holds a large share of the rows is spread over many tasks.  Each row's
-    rank within its group is its offset inside its sorted partition plus the
-    counts of the group in earlier partitions (a table of partitions x groups).
-    Only the rows at the needed ranks are then picked; quantile q of n values
-    interpolates between ranks floor(q (n-1)) and ceil(q (n-1)).
-
-    When a first count proves every group holds at most ``small_group_values``
-    values, one exact ``percentile`` aggregate gives the same result with less
-    work, since its per-group buffer is then bounded.
+    Equal values are counted first, so ties never gather in one task.  The
+    distinct values are range-partitioned by (group, value), which spreads a
+    large group over many tasks.  The ranks of a value follow from the counts
+    before it in its partition and the group's totals in earlier partitions.
+    Quantile q of n values interpolates between ranks floor(q (n-1)) and
+    ceil(q (n-1)); between equal values it is that value itself.
     """
     by = list(by)
     spark = df.sparkSession
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.count(F.lit(1))).collect()[0]
-    largest, groups = (sizes[0] or 0), sizes[1]
-    if largest <= small_group_values:
-        qs = F.array(*[F.lit(float(q)) for q in levels])
-        return vals.groupBy(*by).agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"), F.percentile("_v", qs).alias("quantiles")
-        )
-    work_root(spark)  # makes sure the checkpoint folder for the sorted values is set
+    work_root(spark)  # makes sure the checkpoint folder for the ordered values is set
+    values = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ordered = (
-        vals.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v"))
-        .sortWithinPartitions(*by, "_v")
-        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        values.agg(F.count(F.lit(1)).alias("_c"))
+        .repartitionByRange(parts, *by, "_v")
+        .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
     )
-    per_part = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
-    w = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")
-    offsets = per_part.withColumns(
-        {
-            "_off": F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "n": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    # Offsets have one row per (partition, group) and targets a few per group: broadcast them only
-    # when the group count is proven small, else let the planner pick a shuffle join.
-    small = groups <= BROADCAST_GROUPS
-
-    def maybe_broadcast(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if small else frame
-
-    ranked = ordered.join(maybe_broadcast(offsets), ["_pid", *by]).select(
-        *by, "n", "_v", (F.col("_off") + F.col("_mid") - F.col("_m0")).alias("_rank")
-    )
-    # For every group and level: the two ranks that bracket q (n - 1).
-    level_rows = F.array(*[F.struct(F.lit(i).alias("_li"), F.lit(float(q)).alias("_q")) for i, q in enumerate(levels)])
-    groups = offsets.select(*by, "n").distinct()
-    targets = groups.select(*by, "n", F.inline(level_rows)).withColumn("_pos", F.col("_q") * (F.col("n") - 1))
-    targets = targets.withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
-    wanted = targets.select(*by, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.join(maybe_broadcast(wanted), [*by, "_rank"]).select(*by, "_rank", "_v")
-    lo = picked.select(*by, F.col("_rank").alias("_lo"), F.col("_v").alias("_lv"))
-    hi = picked.select(*by, F.col("_rank").alias("_hi"), F.col("_v").alias("_hv"))
-    joined = targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-    interp = F.when(F.col("_lv") == F.col("_hv"), F.col("_lv")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_lv") + (F.col("_pos") - F.col("_lo")) * F.col("_hv")
+    # One row per partition and group: how many values of the group lie in earlier partitions, and in all.
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy("_pid", *by).agg(F.sum("_c").alias("_t"))
+    totals = totals.select(
+        F.col("_pid").alias("_part"),
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_t").over(Window.partitionBy(*by)).alias("_n"),
     )
-    per_level = joined.select(*by, "n", "_li", interp.alias("_qv"))
-    out = per_level.groupBy(*by, "n").agg(F.sort_array(F.collect_list(F.struct("_li", "_qv"))).alias("_s"))
-    return out.select(*by, F.col("n").cast("bigint"), F.transform("_s", lambda s: s["_qv"]).alias("quantiles"))
-
+    same = F.col("_pid") == F.col("_part")
+    for i, c in enumerate(by):
+        same &= F.col(c).eqNullSafe(F.col(f"_by{i}"))
+    within = F.sum("_c").over(Window.partitionBy("_pid", *by).orderBy("_v"))
+    ranked = ordered.withColumn("_upto", within).join(totals, same).withColumn("_end", F.col("_before") + F.col("_upto"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
+
+    positions = [F.lit(float(q)) * (F.col("_n") - 1) for q in levels]
+    bounds = [at(f(p)).alias(f"_{side}{i}") for i, p in enumerate(positions) for side, f in (("lo", F.floor), ("hi", F.ceil))]
+    picked = ranked.groupBy(*by).agg(F.coalesce(F.max("_n"), F.lit(0)).alias("_n"), *bounds)
+    edges = [interpolated(p, F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i, p in enumerate(positions)]
+    return picked.select(*by, F.col("_n").cast("bigint").alias("n"), F.when(F.col("_n") > 0, F.array(*edges)).alias("quantiles"))
+
+
+def interpolated(position: Column, low: Column, high: Column) -> Column:
+    """Value at a fractional rank between the values at the ranks below and above it."""
+    between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+    return F.when(low == high, low).otherwise(between)
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
