@@ -143,3 +143,26 @@ def test_vector_assembly_keeps_missing_compact_features_as_zero(spark):
     df = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
     out = reg.assemble(df, [1, None, 0]).select(F.col("vector")).collect()[0][0]
     assert list(out) == [2.0, 0.0, 1.0]
+
+
+def test_exported_models_score_a_new_drop_without_refitting(spark, small_dir, scratch, monkeypatch):
+    before = {r.global_place_id: r for r in models.batch_predict(spark, small_dir, LIGHT).collect()}
+    models.export_models(spark, small_dir, f"{scratch}/exported-models", LIGHT)
+
+    # A later drop made up for the test: half of the prospects, one more place, and no partner tables.
+    drop = f"{scratch}/later-drop"
+    old = spark.read.parquet(f"{small_dir}/prospect_outlets.parquet")
+    kept = old.where(F.pmod(F.xxhash64("global_place_id"), F.lit(2)) == 0)
+    new = old.limit(1).withColumn("global_place_id", F.lit("made-up-place"))
+    kept.unionByName(new).write.parquet(f"{drop}/prospect_outlets.parquet")
+    spark.read.parquet(f"{small_dir}/menu_items.parquet").write.parquet(f"{drop}/menu_items.parquet")
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("scoring a drop must not fit anything")
+
+    monkeypatch.setattr(models.FeatureEncoder, "fit", refuse)
+    monkeypatch.setattr(models.reg, "fit_model", refuse)
+    scored = {r.global_place_id: r for r in models.score_prospect_drop(spark, drop, f"{scratch}/exported-models").collect()}
+    assert scored.pop("made-up-place").pred_full is not None
+    assert len(scored) == kept.count() > 0
+    assert all(before[place] == row for place, row in scored.items())

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import regression as reg
 from venuelens.operators.features import COMPACT_FEATURES, FeatureEncoder
+from venuelens.operators.menus import flag_bundles
+from venuelens.operators.prepare import prepare_prospects
 from venuelens.operators.stats import metrics_long, regression_metrics
 from venuelens.plans.stages import CURRENT, ScoringRun
 from venuelens.sources.sinks import append_run_metrics, read_run_metrics
+from venuelens.sources.tables import read_menu, read_prospects
 
 MODELS = ("compact", "full")
 
@@ -132,16 +135,45 @@ def oof_predictions(spark: SparkSession, data_dir: str, options: TrainingOptions
     return mr.oof("compact").unionByName(mr.oof("full"))
 
 
-def _population_predictions(mr: ModelRun, session: SparkSession) -> DataFrame:
-    """Population rows scored by both stored models, loaded with ``session``."""
-    encoder = FeatureEncoder.load(session, mr.run.ws.committed("feature_encoder"))
-    scored = mr.run.population_features().select("global_place_id", "features")
+def _predictions(session: SparkSession, encoder: FeatureEncoder, encoded: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Encoded rows scored by both stored models, which ``session`` loads from ``paths``."""
+    scored = encoded.select("global_place_id", "features")
     for model, column in (("compact", "pred_compact"), ("full", "pred_full")):
-        fitted = reg.load_model(session, mr.model_path(model))
+        fitted = reg.load_model(session, paths[model])
         scored = reg.predict_rounded(fitted, reg.assemble(scored, model_positions(encoder, model)), column).drop("vector")
     return scored.select("global_place_id", "pred_compact", "pred_full")
 
 
+def _population_predictions(mr: ModelRun, session: SparkSession) -> DataFrame:
+    """The whole scoring population under the fits of its own run."""
+    encoder = FeatureEncoder.load(session, mr.run.ws.committed("feature_encoder"))
+    return _predictions(session, encoder, mr.run.population_features(), {m: mr.model_path(m) for m in MODELS})
+
+
+def export_models(spark: SparkSession, data_dir: str, folder: str, options: TrainingOptions = TrainingOptions()) -> None:
+    """Store the encoder and both regressors fitted on ``data_dir`` in a new folder of the caller's choice.
+
+    The fits there belong to no input folder: they stay as they are when drops
+    arrive or the library changes.  Fails if the folder already holds fits.
+    """
+    mr = ModelRun(spark, data_dir, options)
+    mr.run.encoder().save(spark, f"{folder}/encoder")
+    for model in MODELS:
+        reg.load_model(spark, mr.model_path(model)).write().save(f"{folder}/{model}")
+
+
+def score_prospect_drop(spark: SparkSession, data_dir: str, models_folder: str) -> DataFrame:
+    """Predicted scores of the prospects in ``data_dir`` under fits that ``export_models`` stored.
+
+    Nothing is fitted, and partners need not be part of the drop: it holds
+    ``prospect_outlets`` and ``menu_items``.  A record that does not change
+    between drops keeps its predictions.
+    """
+    encoder = FeatureEncoder.load(spark, f"{models_folder}/encoder")
+    prospects = prepare_prospects(read_prospects(spark, data_dir), flag_bundles(read_menu(spark, data_dir)))
+    return _predictions(spark, encoder, encoder.transform(prospects), {m: f"{models_folder}/{m}" for m in MODELS})
+
+
 def batch_predict(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
     """Both stored regressors applied to the whole population, rounded to 3 places."""
     mr = ModelRun(spark, data_dir, options)
