@@ -9,6 +9,7 @@ session scores new rows without refitting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -135,13 +136,13 @@ def oof_predictions(spark: SparkSession, data_dir: str, options: TrainingOptions
     return mr.oof("compact").unionByName(mr.oof("full"))
 
 
-def _predictions(session: SparkSession, encoder: FeatureEncoder, encoded: DataFrame, paths: dict[str, str]) -> DataFrame:
+def _predictions(session: SparkSession, encoder: FeatureEncoder, encoded: DataFrame, paths: dict[str, str], keys: Sequence[str] = ("global_place_id",)) -> DataFrame:
     """Encoded rows scored by both stored models, which ``session`` loads from ``paths``."""
-    scored = encoded.select("global_place_id", "features")
+    scored = encoded.select(*keys, "features")
     for model, column in (("compact", "pred_compact"), ("full", "pred_full")):
         fitted = reg.load_model(session, paths[model])
         scored = reg.predict_rounded(fitted, reg.assemble(scored, model_positions(encoder, model)), column).drop("vector")
-    return scored.select("global_place_id", "pred_compact", "pred_full")
+    return scored.select(*keys, "pred_compact", "pred_full")
 
 
 def _population_predictions(mr: ModelRun, session: SparkSession) -> DataFrame:
@@ -169,9 +170,16 @@ def score_prospect_drop(spark: SparkSession, data_dir: str, models_folder: str)
     ``prospect_outlets`` and ``menu_items``.  A record that does not change
     between drops keeps its predictions.
     """
-    encoder = FeatureEncoder.load(spark, f"{models_folder}/encoder")
-    prospects = prepare_prospects(read_prospects(spark, data_dir), flag_bundles(read_menu(spark, data_dir)))
-    return _predictions(spark, encoder, encoder.transform(prospects), {m: f"{models_folder}/{m}" for m in MODELS})
+    return score_prospects(spark, read_prospects(spark, data_dir), read_menu(spark, data_dir), models_folder)
+
+
+def score_prospects(
+    session: SparkSession, prospects: DataFrame, menu: DataFrame, models_folder: str, keys: Sequence[str] = ("global_place_id",)
+) -> DataFrame:
+    """Raw prospect rows prepared, encoded and scored under stored fits: ``keys`` and both predictions."""
+    encoder = FeatureEncoder.load(session, f"{models_folder}/encoder")
+    encoded = encoder.transform(prepare_prospects(prospects, flag_bundles(menu)))
+    return _predictions(session, encoder, encoded, {m: f"{models_folder}/{m}" for m in MODELS}, keys)
 
 
 def batch_predict(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
