@@ -1,11 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 The global order of all n-grams (by hash) is cut into vertical fragments.  Two
-similar sets differ in few n-grams; with more fragments than possible
-differences, at least one fragment of theirs is equal.  Documents that share a
-fragment therefore form families, and no link ever leaves a family.  Within a
-family, overlaps are counted fragment by fragment and summed per pair, and the
-exact similarity decides.
+similar sets differ in at most d n-grams, so all but d of their fragments are
+equal, and an equal one is among the d + 1 rarest of both.  Only these are
+compared, which keeps passages that many documents share out of the search.
+Documents that share such a fragment form families, and no link ever leaves a
+family.  Within a family, overlaps are counted fragment by fragment and summed
+per pair, and the exact similarity decides.
 
 Equal sets are handled once.  Large families are cut into blocks that are
 compared two by two in separate tasks, and a task returns a spanning forest of
@@ -31,6 +32,8 @@ PERCENT = 80
 #: Most documents and n-grams in a block of a family.
 BLOCK_SETS = 1500
 BLOCK_SHINGLES = 2_000_000
+#: N-grams are counted in 2**18 hash buckets, which bounds the table whatever the corpus.
+BUCKET_BITS = 18
 
 
 @dataclass
@@ -51,6 +54,16 @@ class Sets:
         return mix(total[self.first[1:]] - total[self.first[:-1]] + self.sizes.astype(np.uint64))
 
 
+def join_sets(parts: list[Sets]) -> Sets:
+    """The sets of several blocks, one after the other."""
+    sizes = np.concatenate([np.zeros(1, np.int64), *(part.sizes for part in parts)])
+    return Sets(np.concatenate([part.shingles for part in parts]), np.cumsum(sizes))
+
+
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
 def shingle_sets(block: Block, size: int) -> Sets:
     """Word n-grams of every document; a document of fewer words has its whole sequence as one."""
     words = find_words(block, NOT_SPACE)
@@ -75,26 +88,29 @@ class Fragments:
     """Size classes and the number of fragments for each.
 
     Linked sets lie in the same class or in neighbouring ones, so every set is
-    signed for its own class and for the next one.
+    signed for its own class and for the next one.  ``weights`` holds a number
+    for each bucket of n-grams, high for rare ones.
     """
 
-    def __init__(self, percent: int, largest: int):
+    def __init__(self, percent: int, largest: int, weights: np.ndarray):
+        self.weights = weights
         self.starts, self.cuts, self.differences = [1], [], []
         while self.starts[-1] <= largest or len(self.cuts) < 2:
             low = self.starts[-1]
             high = max(low, low * 100 // percent)
             most = 2 * high * (100 - percent) // (100 + percent)
-            cuts = most + 1
+            cuts = 2 * most + 1
             for _ in range(4 if most else 0):  # room for fragments that are empty by chance
                 empty = cuts * np.exp(-low / cuts)
-                cuts = most + 1 + int(np.ceil(empty + 4 * np.sqrt(empty)))
+                cuts = max(cuts, most + 1 + int(np.ceil(empty + 4 * np.sqrt(empty))))
             self.cuts.append(cuts)
             self.differences.append(most)
             self.starts.append(high + 1)
 
     def signatures(self, sets: Sets, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the non-empty fragments for the class ``step`` above each set's own, with their owners.
+        """Hashes of each set's rarest fragments for the class ``step`` above its own, with their owners.
 
+        The order depends on a fragment's n-grams alone, so it is the same for all sets.
         A set with so many empty fragments that these alone could be the equal
         ones gets one more signature, which all such sets of the class share.
         """
@@ -112,18 +128,44 @@ class Fragments:
         salt = mix(group.astype(np.uint64) + np.uint64(1 << 40))
         signed, owner = mix(sums + mix(fragment[first]) + salt[owner[first]]), owner[first]
         filled = np.bincount(owner, minlength=len(sizes))
-        sparse = np.flatnonzero((sizes > 0) & (filled <= np.array([*self.differences, 0, 0])[group]))
-        return np.concatenate([signed, mix(salt[sparse])]), np.concatenate([owner, sparse])
+        differences = np.array([*self.differences, 0, 0])[group]
+        sparse = np.flatnonzero((sizes > 0) & (filled <= differences))
+        rarity = np.add.reduceat(self.weights[_buckets(sets.shingles)], first)
+        order = np.lexsort((signed, -rarity, owner))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+        order = order[place <= differences[owner]]
+        return np.concatenate([signed[order], mix(salt[sparse])]), np.concatenate([owner[order], sparse])
+
+
+def _count_shingles(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                total += np.bincount(_buckets(shingle_sets(block, size).shingles), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"bucket": used, "n": total[used]})
+
+    return count
+
+
+def rarity_weights(texts: DataFrame, size: int) -> np.ndarray:
+    """A weight for each bucket of n-grams that falls with the number of documents holding them."""
+    counts = texts.mapInArrow(_count_shingles(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()
+    found = np.ones(1 << BUCKET_BITS, dtype=np.int64)
+    found[table["bucket"].to_numpy()] = table["n"].to_numpy()
+    return (found.sum() << 10) // len(found) // found + 1
 
 
-def _sign(size: int, percent: int):
+def _sign(size: int, percent: int, weights: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 sets = shingle_sets(block, size)
                 ids = sets.ids.view(np.int64)
-                plan = Fragments(percent, int(sets.sizes.max(initial=1)))
+                plan = Fragments(percent, int(sets.sizes.max(initial=1)), weights)
                 parts = [plan.signatures(sets, step) for step in (0, 1)]
                 signed, owner = (np.concatenate(x) for x in zip(*parts))
                 # A set is signed once per task: copies would only repeat the same rows.
@@ -164,14 +206,15 @@ def link_sets(sets: Sets, percent: int) -> list[tuple[int, int]]:
         table[owner[own], column[own] - left] = 1
         overlap += table @ table.T
     sizes = sets.sizes.astype(np.float64)
-    linked = (100 + percent) * overlap.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
     free, forest = np.ones(count, dtype=bool), []
     for root in range(count):
         if not free[root]:
             continue
         free[root], reach = False, [root]
         while reach:
-            found = np.flatnonzero(linked[reach.pop()] & free)
+            at = reach.pop()
+            linked = (100 + percent) * overlap[at].astype(np.float64) >= percent * (sizes[at] + sizes)
+            found = np.flatnonzero(linked & free)
             free[found] = False
             reach += found.tolist()
             forest += [(root, int(k)) for k in found]
@@ -180,11 +223,10 @@ def link_sets(sets: Sets, percent: int) -> list[tuple[int, int]]:
 
 def _link_blocks(size: int, percent: int):
     def solve(texts: dict[int, pa.Scalar]) -> Iterator[tuple[int, int]]:
-        parts, names = [], []
-        for block in text_blocks(pa.array(list(texts.values()), pa.string()), 1 << 60):
-            parts, names = shingle_sets(block, size), list(texts)
+        names, column = list(texts), pa.array(texts.values(), pa.large_string())
+        sets = join_sets([shingle_sets(block, size) for block in text_blocks(column)])
         # An id that is repeated with another text brings that text along; it belongs to another set.
-        yield from ((names[a], names[b]) for a, b in link_sets(parts, percent))
+        yield from ((names[a], names[b]) for a, b in link_sets(sets, percent))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, texts, found = None, {}, []
@@ -223,7 +265,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, set_id long, signatures array<long>"
-    signed = written(rows.mapInArrow(_sign(shingle_words, percent), schema), "signed-sets")
+    weights = rarity_weights(rows.select("text"), shingle_words)
+    signed = written(rows.mapInArrow(_sign(shingle_words, percent, weights), schema), "signed-sets")
     sets = signed.where("n_shingles > 0").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
 
