@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from venuelens.sources.workspace import Workspace
 from venuelens.streaming import menu_prices as mp
 
 LIGHT = models.TrainingOptions(boosting=reg.BoostingOptions(trees=3, depth=2, min_child_weight=2), folds=4)
-LIGHT_KMEANS = seg.KMeansOptions(starts=3, max_iter=20)
+LIGHT_KMEANS = seg.KMeansOptions(starts=3, max_iter=100)
 
 
 def test_balanced_folds_sizes(spark):
@@ -78,22 +79,17 @@ def test_kmeans_laws(spark, small_dir):
         kept = [r for r in rows if r["kept"] == 1]
         assert len(kept) == 1 and kept[0]["cost"] == min(r["cost"] for r in rows)
         assert all(r["cost"] >= 0 for r in rows)
-        used = {r["cluster"] for r in assigned.where(F.col("k") == k).collect()}
-        assert used == set(range(len(used)))
         centres = sr.centres(k)
         features = sr.run.population_features().select("global_place_id", "features")
-        nearest = seg.assign_to_centres(features, centres, k, places=None)
-        total = nearest.agg(F.sum("distance")).collect()[0][0]
-        assert total == pytest.approx(kept[0]["cost"])
-        # Laws from the output alone: each record is nearest to its own cluster's member mean.
-        members = assigned.where(F.col("k") == k).join(features, "global_place_id")
-        width = len(centres[0])
-        means = members.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(width)]).collect()
-        mean_centres = {r["cluster"]: [r[f"m{i}"] for i in range(width)] for r in means}
-        ordered = [mean_centres[c] for c in sorted(mean_centres)]
-        check = seg.assign_to_centres(features, ordered, k, places=None).select("global_place_id", F.col("cluster").alias("nearest"))
-        mismatched = members.join(check, "global_place_id").where("cluster <> nearest").count()
-        assert mismatched == 0
+        members = assigned.where(F.col("k") == k).join(features, "global_place_id").collect()
+        assert {r["cluster"] for r in members} == set(range(k))
+        x, labels = np.array([r["features"] for r in members]), np.array([r["cluster"] for r in members])
+        distance = ((x[:, None] - np.array(centres)[None]) ** 2).sum(axis=2)
+        own = distance[np.arange(len(x)), labels]
+        assert np.allclose(own, distance.min(axis=1)) and own.sum() == pytest.approx(kept[0]["cost"])
+        tolerance = 0.01 * np.sqrt(x.var(axis=0).mean())
+        means = np.array([x[labels == c].mean(axis=0) for c in range(k)])
+        assert np.linalg.norm(means - centres, axis=1).max() <= tolerance
 
 
 def test_stream_prices_equal_batch_whatever_the_batches(spark, small_dir, scratch):

@@ -90,45 +90,10 @@ def fit_kmeans_starts(
         return list(pool.map(fit, range(options.starts)))
 
 
-def lloyd_polish(
-    df: DataFrame, centres: Sequence[Sequence[float]], max_iter: int, features: str = "features"
-) -> list[list[float]]:
-    """Lloyd steps from ``centres`` until the member means stop changing (or ``max_iter`` steps).
-
-    A tolerance-based stop leaves centres up to the tolerance away from their
-    members' means; at the fixed point every centre is its members' mean and
-    every row is at its nearest centre.  Each step is one aggregate with k rows.
-    """
-    current = [list(map(float, c)) for c in centres]
-    width = len(current[0]) if current else 0
-    for _ in range(max(0, int(max_iter))):
-        best = nearest_centre(F.col(features), current)
-        means = (
-            df.select(best["cluster"].alias("_c"), F.col(features).alias("_f"))
-            .groupBy("_c")
-            .agg(*[F.avg(F.col("_f")[i]).alias(f"m{i}") for i in range(width)])
-            .collect()
-        )
-        updated = [list(c) for c in current]
-        for row in means:
-            updated[int(row["_c"])] = [float(row[f"m{i}"]) for i in range(width)]
-        moved = max(abs(a - b) for old, new in zip(current, updated) for a, b in zip(old, new)) if width else 0.0
-        current = updated
-        if moved <= 1e-12:
-            break
-    return current
-
-
 def model_centres(model: KMeansModel) -> list[list[float]]:
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
-def clustering_cost(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
-    """One row: total squared distance of every row to its nearest final centre."""
-    best = nearest_centre(F.col(features), centres)
-    return df.select(best.alias("_b")).agg(F.sum("_b.distance").alias("cost"))
-
-
 def restart_costs(df: DataFrame, models: Sequence[KMeansModel], k: int, features: str = "features") -> list[tuple[int, int, float]]:
     """(k, start, cost) of every start, all starts in one pass over the rows."""
     nearest = [nearest_centre(F.col(features), model_centres(m)).alias(f"_b{i}") for i, m in enumerate(models)]

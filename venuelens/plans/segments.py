@@ -41,18 +41,10 @@ class SegmentRun:
             try:
                 models = seg.fit_kmeans_starts(data, k, self.options, parallelism=self.spark.sparkContext.defaultParallelism)
                 costs = seg.restart_costs(data, models, k)
-                kept = seg.kept_start(costs)
-                # Finish the kept start to a fixed point within the iteration budget.
-                budget = self.options.max_iter - models[kept].summary.numIter
-                centres = seg.lloyd_polish(data, seg.model_centres(models[kept]), budget)
-                polished = seg.clustering_cost(data, centres).collect()[0]["cost"]
             finally:
                 data.unpersist()
-            costs[kept] = (k, kept, float(polished))
+            kept = seg.kept_start(costs)
             models[kept].write().save(f"{folder}/model")
-            self.spark.createDataFrame(
-                [(j, [float(v) for v in c]) for j, c in enumerate(centres)], "cluster int, centre array<double>"
-            ).coalesce(1).write.parquet(f"{folder}/centres")
             rows = [(kk, s, c, 1 if s == kept else 0) for kk, s, c in costs]
             self.spark.createDataFrame(rows, "k int, start int, cost double, kept int").coalesce(1).write.parquet(
                 f"{folder}/starts"
@@ -61,13 +53,12 @@ class SegmentRun:
         return self.ws.build_once(f"kmeans_k{k}", build)
 
     def model(self, k: int) -> KMeansModel:
-        """The stored MLlib model of the kept start (before the final Lloyd steps)."""
+        """The stored model of the kept start, which gives the segments."""
         return KMeansModel.read().session(self.spark).load(f"{self._fit(k)}/model")
 
     def centres(self, k: int) -> list[list[float]]:
-        """Final centres of the kept start of k."""
-        rows = self.spark.read.parquet(f"{self._fit(k)}/centres").collect()
-        return [list(r["centre"]) for r in sorted(rows, key=lambda r: r["cluster"])]
+        """Centres of the stored model of k."""
+        return seg.model_centres(self.model(k))
 
     def starts(self, k: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._fit(k)}/starts")
@@ -78,23 +69,15 @@ class SegmentRun:
             self._fit(k)
 
     def assignments(self) -> DataFrame:
-        """(global_place_id, k, cluster) for both k, numbered 0..used-1 in MLlib's centre order."""
+        """(global_place_id, k, cluster) for both k, in one pass over the population."""
 
         def build() -> DataFrame:
             self.fit_all()
             data = assemble(self.run.population_features().select("global_place_id", "features"), None)
-            frames = []
             for k in KS:
-                assigned = seg.assign_to_centres(data, self.centres(k), k, places=None).select("global_place_id", "k", "cluster")
-                frames.append(assigned)
-            both = frames[0].unionByName(frames[1])
-            used = both.groupBy("k", "cluster").count().select("k", "cluster")
-            from pyspark.sql import Window
-
-            dense = used.withColumn("_c", (F.dense_rank().over(Window.partitionBy("k").orderBy("cluster")) - 1).cast("int"))
-            return both.join(F.broadcast(dense), ["k", "cluster"]).select(
-                "global_place_id", "k", F.col("_c").alias("cluster")
-            )
+                data = self.model(k).setPredictionCol(f"cluster_{k}").transform(data)
+            segments = [F.struct(F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster")) for k in KS]
+            return data.select("global_place_id", F.inline(F.array(*segments)))
 
         return self.ws.stage("kmeans_assignments", build)
 
@@ -130,9 +113,11 @@ def predict_population(
 
     def build() -> DataFrame:
         preds = batch_predict(spark, data_dir, training)
-        segments = sr.assignments()
-        k3 = segments.where(F.col("k") == 3).select("global_place_id", F.col("cluster").alias("cluster_k3"))
-        k10 = segments.where(F.col("k") == 10).select("global_place_id", F.col("cluster").alias("cluster_k10"))
+        segments = sr.assignments().groupBy("global_place_id").agg(
+            *[F.max(F.when(F.col("k") == k, F.col("cluster"))).alias(f"cluster_k{k}") for k in KS]
+        )
+        # The narrow columns meet first, so that the wide population is joined once.
+        results = preds.join(segments, "global_place_id", "full")
         population = run.population()
         scores = scores_by_key(run.scorecard(CURRENT))
         rest = [c for c in population.columns if c not in CONTEXT_FIRST]
@@ -140,9 +125,7 @@ def predict_population(
         combined = (
             left_join_on_key(combined, scores.withColumnRenamed("restaurant_key", "_score_key"), "restaurant_key", "_score_key")
             .drop("_score_key")
-            .join(preds, "global_place_id", "left")
-            .join(k3, "global_place_id", "left")
-            .join(k10, "global_place_id", "left")
+            .join(results, "global_place_id", "left")
         )
         return combined.select(*CONTEXT_FIRST, *rest, "score", "pred_compact", "pred_full", "cluster_k3", "cluster_k10")
 
