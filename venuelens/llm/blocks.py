@@ -1,6 +1,6 @@
 """Vectorised words and hashes over blocks of UTF-8 texts.
 
-An Arrow batch is cut into blocks of a few megabytes.  A block is one byte
+An Arrow batch is cut into blocks of about a megabyte.  A block is one byte
 array with document bounds; words are found with byte classes and hashed with
 prefix sums, so that no Python code runs per word or per character.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Byte classes.  A byte of a multi-byte character always counts as part of a word.
 NOT_SPACE = np.ones(256, dtype=bool)
