@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from venuelens.llm import near_dedup
+from venuelens.llm.blocks import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,6 +58,17 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, blocks):
     assert sorted(map(tuple, got), key=str) == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("smaller,larger", [(1080, 1090), (1200, 1210)])
+def test_links_cross_a_size_class_between_blocks(spark, monkeypatch, smaller, larger):
+    monkeypatch.setattr(near_dedup, "text_blocks", lambda column: text_blocks(column, 1))  # each text is a block of its own
+    # Made-up texts of distinct words: the second has one word in thirty replaced, and more words at its end.
+    text = [f"w{i}" for i in range(larger)]
+    copy = [f"x{i}" if i % 30 == 0 else word for i, word in enumerate(text)]
+    docs = spark.createDataFrame([(1, " ".join(text[:smaller])), (2, " ".join(copy))], "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, shingle_words=1, percent=90).collect()
+    assert sorted(map(tuple, got)) == [(1, smaller, 1), (2, larger, 1)]
+
+
 def test_documents_and_filter(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]

@@ -88,14 +88,16 @@ class Fragments:
     """Size classes and the number of fragments for each.
 
     Linked sets lie in the same class or in neighbouring ones, so every set is
-    signed for its own class and for the next one.  ``weights`` holds a number
-    for each bucket of n-grams, high for rare ones.
+    signed for its own class and for the next one.  The classes reach one beyond
+    that of the ``largest`` set, so that a set gets the same signatures whatever
+    sets it is signed with.  ``weights`` holds a number for each bucket of
+    n-grams, high for rare ones.
     """
 
     def __init__(self, percent: int, largest: int, weights: np.ndarray):
         self.weights = weights
         self.starts, self.cuts, self.differences = [1], [], []
-        while self.starts[-1] <= largest or len(self.cuts) < 2:
+        while len(self.cuts) < 2 or self.starts[-2] <= largest:
             low = self.starts[-1]
             high = max(low, low * 100 // percent)
             most = 2 * high * (100 - percent) // (100 + percent)
@@ -116,7 +118,7 @@ class Fragments:
         """
         sizes = sets.sizes
         group = np.searchsorted(self.starts, sizes, side="right") - 1 + step
-        cuts = np.array([*self.cuts, 1, 1], dtype=np.uint64)[group]
+        cuts = np.array(self.cuts, dtype=np.uint64)[group]
         owner = np.repeat(np.arange(len(sizes)), sizes)
         if not len(owner):
             return np.zeros(0, np.uint64), owner
@@ -128,7 +130,7 @@ class Fragments:
         salt = mix(group.astype(np.uint64) + np.uint64(1 << 40))
         signed, owner = mix(sums + mix(fragment[first]) + salt[owner[first]]), owner[first]
         filled = np.bincount(owner, minlength=len(sizes))
-        differences = np.array([*self.differences, 0, 0])[group]
+        differences = np.array(self.differences)[group]
         sparse = np.flatnonzero((sizes > 0) & (filled <= differences))
         rarity = np.add.reduceat(self.weights[_buckets(sets.shingles)], first)
         order = np.lexsort((signed, -rarity, owner))
