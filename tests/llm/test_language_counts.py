@@ -37,6 +37,15 @@ def test_odd_texts_and_filter(spark):
     assert {r.lang_pred for r in language_id.predict_languages(docs, empty).collect()} == {"und"}
 
 
+def test_training_reads_past_a_shared_header(spark):
+    # Made-up rows: every text opens with the same long English header.
+    header = "this page is part of the public archive " * 60
+    rows = [(f"{header} {body * 60} {i}", lang) for i in range(60) for body, lang in [("der hund und die katze ", "de"), ("le chien et le chat ", "fr")]]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "die katze und der hund"), (2, "le chat et le chien")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()} == {1: "de", 2: "fr"}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_counts_equal_a_split_at_end_ids(spark, seed):
     rnd = random.Random(seed)

@@ -3,7 +3,8 @@
 A text is the mean of the embeddings of its hashed character n-grams, and a
 linear softmax layer turns that mean into language probabilities.  The model is
 trained by stochastic gradient descent in numpy on a bounded sample of labelled
-rows.  Because everything before the softmax is linear, scoring needs one
+rows.  Their whole texts are turned into n-gram counts where they are read, so
+that only the counts are gathered.  Because everything before the softmax is linear, scoring needs one
 number per n-gram and language, so whole texts are scored at the speed of a
 table look-up.
 
@@ -24,9 +25,8 @@ from pyspark.sql import functions as F
 from .blocks import CASELESS, NOT_SPACE, Block, mix, text_blocks
 
 UNDETERMINED = "und"
-#: Labelled rows used for training, in total, and the characters read of each.  Scoring reads whole texts.
+#: Labelled rows used for training, in total.
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 2000
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 SIZES = (2, 3, 4)
@@ -82,21 +82,34 @@ def subwords(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield at, (mix(rolled[at]) >> np.uint64(48)).astype(np.int64) % BUCKETS
 
 
-def _features(texts: list[str]) -> list[np.ndarray]:
-    """Buckets of each text's n-grams."""
-    out = []
-    for block in text_blocks(pa.array(texts, pa.string())):
+@dataclass
+class Grams:
+    """Distinct n-gram buckets of a whole text and the share of its n-grams in each."""
+
+    buckets: np.ndarray
+    shares: np.ndarray
+
+
+def text_grams(texts: pa.Array) -> Iterator[Grams]:
+    """The n-grams of each text; a text without any has no buckets."""
+    for block in text_blocks(texts):
         parts = [(np.searchsorted(at, block.bounds), buckets) for at, buckets in subwords(block)]
         for row in range(block.last - block.first):
-            out.append(np.concatenate([b[f[row] : f[row + 1]] for f, b in parts] or [np.zeros(0, dtype=np.int64)]))
-    return out
+            found = np.concatenate([b[f[row] : f[row + 1]] for f, b in parts] or [np.zeros(0, dtype=np.int64)])
+            buckets, counts = np.unique(found, return_counts=True)
+            yield Grams(buckets.astype("<u2"), (counts / max(1, len(found))).astype("<f4"))
+
 
+def train(texts: list[str], labels: list[str]) -> LanguageModel:
+    """Fit a model to some texts in memory."""
+    return fit(list(text_grams(pa.array(texts, pa.string()))), labels)
 
-def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
+
+def fit(texts: list[Grams], labels: list[str], seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax by gradient descent; a fifth of the rows is held back for calibration."""
     languages = sorted(set(labels))
     number = {name: k for k, name in enumerate(languages)}
-    rows = [(f, number[label]) for f, label in zip(_features(texts), labels) if len(f)]
+    rows = [(grams, number[label]) for grams, label in zip(texts, labels) if len(grams.buckets)]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(rows))
     held, used = order[: len(rows) // 5], order[len(rows) // 5 :]
@@ -106,22 +119,22 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
         rate = 1.0 * (1 - epoch / EPOCHS)
         for k in rng.permutation(used):
             grams, label = rows[k]
-            mean = embeddings[grams].mean(axis=0)
+            mean = grams.shares @ embeddings[grams.buckets]
             error = softmax((mean @ weights + bias)[None])[0]
             error[label] -= 1
             step = weights @ error
             weights -= rate * np.outer(mean, error)
             bias -= rate * 0.1 * error
-            np.subtract.at(embeddings, grams, rate * step / len(grams))
+            embeddings[grams.buckets] -= np.outer(grams.shares, rate * step)
     model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T.astype(np.float32)), bias)
     if len(held):
         _calibrate(model, [rows[k] for k in held])
     return model
 
 
-def _calibrate(model: LanguageModel, held: list[tuple[np.ndarray, int]]) -> None:
+def _calibrate(model: LanguageModel, held: list[tuple[Grams, int]]) -> None:
     """Choose the temperature by likelihood, then the threshold that hardly any well-labelled text falls below."""
-    values = np.array([model.scores[:, grams].mean(axis=1) + model.bias for grams, _ in held])
+    values = np.array([model.scores[:, grams.buckets] @ grams.shares + model.bias for grams, _ in held])
     labels = np.array([label for _, label in held])
     rows = np.arange(len(labels))
     choices = np.geomspace(0.25, 16, 25)
@@ -134,8 +147,19 @@ def _calibrate(model: LanguageModel, held: list[tuple[np.ndarray, int]]) -> None
         model.threshold = min(0.5, float(np.quantile(sure, REJECTED_SHARE)))
 
 
+def _gather_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams = list(text_grams(batch.column(0)))
+        buckets = pa.array([g.buckets.tobytes() for g in grams], pa.binary())
+        shares = pa.array([g.shares.tobytes() for g in grams], pa.binary())
+        yield pa.record_batch([*batch.columns[1:], buckets, shares], names=["lang", "key", "buckets", "shares"])
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Train on at most about ``sample_rows`` rows of (text, lang), spread evenly over the languages."""
+    """Train on at most about ``sample_rows`` rows of (text, lang), spread evenly over the languages.
+
+    A sampled text takes six bytes for each of its distinct n-gram buckets, however long it is.
+    """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r.lang: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
@@ -144,9 +168,12 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, share / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     sample = labelled.where(draw < chance[F.col("lang")])
-    rows = sample.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").limit(2 * sample_rows).collect()
-    rows.sort(key=lambda r: (r.lang, r.text))
-    return train([r.text for r in rows], [r.lang for r in rows])
+    sample = sample.select("text", "lang", F.xxhash64("text").alias("key"))
+    sample = sample.mapInArrow(_gather_grams, "lang string, key long, buckets binary, shares binary")
+    rows = sample.limit(2 * sample_rows).collect()
+    rows.sort(key=lambda r: (r.lang, r.key))
+    grams = [Grams(np.frombuffer(r.buckets, "<u2"), np.frombuffer(r.shares, "<f4")) for r in rows]
+    return fit(grams, [r.lang for r in rows])
 
 
 def _predict(model):
