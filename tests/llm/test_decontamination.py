@@ -47,8 +47,7 @@ def made_up_rows():
 def test_hits_equal_a_search_of_every_window(spark, monkeypatch, block):
     monkeypatch.setattr(dc, "BLOCK_TEXT", block)
     docs, items = made_up_rows()
-    if block == 40:  # rows that repeat an id and a word count are merged when the benchmark has several blocks
-        docs = docs[:-1]
+    docs += [(None, items[7][1]), (5, "a")]  # as many words as other rows with these ids, but other hits
     frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     hits = dc.benchmark_hits(frame, bench).withColumn("n_hit", dc.hit_words())

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ SHINGLE_WORDS = 3
 BLOCK_TEXT = 8 << 20
 
 HITS_SCHEMA = "doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>"
+NUMBERED_HITS_SCHEMA = f"row long, {HITS_SCHEMA}"
 
 
 class WindowIndex:
@@ -130,10 +133,13 @@ def _occurrences(index: WindowIndex, block: Block, words: Words) -> tuple[np.nda
 
 
 def _find_hits(broadcast):
+    """Hits in the last column of each batch; the columns before it are kept."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = broadcast.value
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            *kept, text = batch.schema.names
+            for block in text_blocks(batch.column(text)):
                 words = find_words(block, ALPHANUMERIC)
                 at, which = _occurrences(index, block, words)
                 edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
@@ -153,7 +159,7 @@ def _find_hits(broadcast):
                 lists = lambda values: pa.ListArray.from_arrays(pa.array(cut), pa.array(values, pa.int32()))
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column(0)[block.first : block.last],
+                        **{name: batch.column(name)[block.first : block.last] for name in kept},
                         "n_words": words.counts,
                         "starts": lists((starts - base).astype(np.int32)),
                         "ends": lists((ends - base).astype(np.int32)),
@@ -167,7 +173,7 @@ def _find_hits(broadcast):
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks of at most BLOCK_TEXT bytes, or of one item; only one block is in memory."""
+    """The items in blocks of at most BLOCK_TEXT bytes, or of one item."""
     block, size = [], 0
     rows = benchmark.where("item_id is not null and text is not null")
     for name, text in rows.select(F.col("item_id").cast("string"), "text").toLocalIterator():
@@ -191,28 +197,35 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     the benchmark) and the sorted item ids.  Null texts have no words; items
     without an id or text are ignored.
     """
-    texts = docs.select("text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    blocks = _benchmark_blocks(benchmark)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return rows.mapInArrow(_find_hits(_shared_index(rows, first, window)), HITS_SCHEMA)
+    # Ids can be null or repeated, so the hits of a row are brought together by a number that is stored with it.
+    rows = written(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
     parts = []
-    for items in _benchmark_blocks(benchmark):
-        index = WindowIndex(items, window)
-        counted = texts.mapInArrow(_count_shingles(index.vocabulary()), "shingle long, n long")
-        counts = {r.shingle & (1 << 64) - 1: r.n for r in counted.groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
-        index.join_on_rarest(counts)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        rows = docs.select(F.col("doc_id").cast("long"), "text")
-        parts.append(rows.mapInArrow(_find_hits(shared), HITS_SCHEMA))
-    if len(parts) == 1:
-        return parts[0]
-    return _merged(docs, [written(p, "benchmark-hits") for p in parts])
-
-
-def _merged(docs: DataFrame, parts: list[DataFrame]) -> DataFrame:
-    """Join up the hits that several benchmark blocks found in the same document."""
+    for items in chain([first, second], blocks):
+        hits = rows.mapInArrow(_find_hits(_shared_index(rows, items, window)), NUMBERED_HITS_SCHEMA)
+        parts.append(written(hits, "benchmark-hits"))
+    return _merged(parts)
+
+
+def _shared_index(rows: DataFrame, items: list[tuple[str, str]], window: int) -> Broadcast[WindowIndex]:
+    """The windows of some items, ready to be joined on the shingle that is rarest in ``rows``."""
+    index = WindowIndex(items, window)
+    counted = rows.select("text").mapInArrow(_count_shingles(index.vocabulary()), "shingle long, n long")
+    counts = {r.shingle & (1 << 64) - 1: r.n for r in counted.groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
+    index.join_on_rarest(counts)
+    return rows.sparkSession.sparkContext.broadcast(index)
+
+
+def _merged(parts: list[DataFrame]) -> DataFrame:
+    """Join up the hits that several benchmark blocks found in the same row."""
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    # Rows that repeat an id are told apart by their number of words and merged if that is equal too.
-    merged = rows.groupBy("doc_id", "n_words").agg(
+    merged = rows.groupBy("row", "doc_id", "n_words").agg(
         F.flatten(F.collect_list(F.arrays_zip("starts", "ends"))).alias("runs"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
