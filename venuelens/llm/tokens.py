@@ -41,13 +41,17 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes blocks of texts; remembers the ids of every piece it has met."""
+    """Encodes blocks of texts; remembers the ids of every piece it has met.
 
-    def __init__(self, path: str):
+    With ``plain``, special strings in texts are encoded as ordinary characters, so that no text holds a special id.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.model = self.tokenizer.model
         special = {t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile(b"|".join(map(re.escape, sorted(special))) or b"(?!)")
@@ -124,9 +128,9 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a vocabulary file; it outlives the task."""
-    return Encoder(path)
+    return Encoder(path, plain)
 
 
 def end_texts(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
