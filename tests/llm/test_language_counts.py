@@ -46,6 +46,13 @@ def test_training_reads_past_a_shared_header(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()} == {1: "de", 2: "fr"}
 
 
+def test_languages_of_copied_texts_are_learned(spark):
+    # Made-up rows: each language is one text, copied a hundred times.
+    rows = [(f"{name} " * 5, name) for name in ("aaa", "bbb", "ccc", "ddd", "eee", "fff") for _ in range(100)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=60)
+    assert model.languages == ["aaa", "bbb", "ccc", "ddd", "eee", "fff"]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_counts_equal_a_split_at_end_ids(spark, seed):
     rnd = random.Random(seed)

@@ -156,21 +156,22 @@ def _gather_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Train on at most about ``sample_rows`` rows of (text, lang), spread evenly over the languages.
+    """Train on about ``sample_rows`` distinct texts of (text, lang) at most, spread evenly over the languages.
 
+    Copies count once, so they neither fill the sample nor keep their language out of it.
     A sampled text takes six bytes for each of its distinct n-gram buckets, however long it is.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = {r.lang: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    distinct = F.approx_count_distinct("key", 0.02).alias("n")
+    counts = {r.lang: r["n"] for r in labelled.groupBy("lang").agg(distinct).collect()}
     if not counts:
         return LanguageModel([UNDETERMINED], np.zeros((1, BUCKETS), dtype=np.float32), np.zeros(1))
-    share = max(1, sample_rows // len(counts))
+    share = 1.1 * sample_rows / len(counts) + 10  # the counts are estimates, and small languages are taken whole
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, share / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.where(draw < chance[F.col("lang")])
-    sample = sample.select("text", "lang", F.xxhash64("text").alias("key"))
-    sample = sample.mapInArrow(_gather_grams, "lang string, key long, buckets binary, shares binary")
-    rows = sample.limit(2 * sample_rows).collect()
+    draw = F.pmod("key", F.lit(1 << 52)) / float(1 << 52)
+    sample = labelled.where(draw < chance[F.col("lang")]).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    sample = sample.select("text", "lang", "key").mapInArrow(_gather_grams, "lang string, key long, buckets binary, shares binary")
+    rows = sample.collect()
     rows.sort(key=lambda r: (r.lang, r.key))
     grams = [Grams(np.frombuffer(r.buckets, "<u2"), np.frombuffer(r.shares, "<f4")) for r in rows]
     return fit(grams, [r.lang for r in rows])
