@@ -69,6 +69,14 @@ def test_links_cross_a_size_class_between_blocks(spark, monkeypatch, smaller, la
     assert sorted(map(tuple, got)) == [(1, smaller, 1), (2, larger, 1)]
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    # Made-up rows: copies with null, repeated and distinct ids.
+    rows = [(None, "a b c"), (None, "a b c"), (4, "d e f"), (4, "d e f"), (None, "g h"), (9, "g h"), (7, "g h"), (4, "i"), (None, ""), (None, None)]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(None, "a b c"), (4, "d e f"), (7, "g h"), (4, "i"), (None, ""), (None, None)]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+
+
 def test_documents_and_filter(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]

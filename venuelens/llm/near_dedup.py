@@ -310,13 +310,19 @@ def _links_in_families(rows: DataFrame, sets: DataFrame, families: DataFrame, si
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each group of near duplicates.
+    """The rows of ``docs``, all columns, with one row of each group of near duplicates.
 
-    The smallest id stays; rows that repeat an id stay or go together.
+    The row with the smallest id stays, one without an id only if no row of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    # Ids can be null or repeated, so rows are told apart by a number that is stored with them.
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").cast("long").alias("id"), "_row")
+    members = groups.join(numbered.select("_row", rank.alias("rank")), "_row")
+    first = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = members.join(first, "component_id").where("_row <> first._row").select("_row")
+    return numbered.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
