@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelens.operators import regression as reg
+from venuelens.operators.boosting import BoostingOptions
 from venuelens.plans import drops, models
 from venuelens.sources.delivered import parse_delivered
 
 DECLARED = T.StructType().add("name", T.StringType()).add("n", T.IntegerType()).add("x", T.DoubleType())
-LIGHT = models.TrainingOptions(boosting=reg.BoostingOptions(trees=3, depth=2, min_child_weight=2), folds=4)
+LIGHT = models.TrainingOptions(boosting=BoostingOptions(trees=3, depth=2, min_child_weight=2), folds=4)
 
 
 def parse(spark, *contents):
@@ -30,6 +30,10 @@ def test_fields_are_read_by_name_and_type(spark):
     ]
 
 
+def test_fields_that_a_short_record_lacks_are_null(spark):
+    assert parse(spark, "name,n,x\na\nb,1\n") == [("a", None, None, []), ("b", 1, None, [])]
+
+
 @pytest.mark.parametrize("content", ["name,n\na,1\n", "name,n,x\na,1,2,3\n"])
 def test_files_that_do_not_fit_are_errors(spark, content):
     with pytest.raises(Exception, match="lacks the columns|do not match its header"):

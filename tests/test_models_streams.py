@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import regression as reg
 from venuelens.operators import segments as seg
+from venuelens.operators.boosting import BoostingOptions, Fit, fit_trees, held_out_prediction
 from venuelens.plans import models, preparation, segments, streams
 from venuelens.plans.stages import ScoringRun
 from venuelens.sources.tables import MENU_SCHEMA, read_menu
 from venuelens.sources.workspace import Workspace
 from venuelens.streaming import menu_prices as mp
 
-LIGHT = models.TrainingOptions(boosting=reg.BoostingOptions(trees=3, depth=2, min_child_weight=2), folds=4)
+LIGHT = models.TrainingOptions(boosting=BoostingOptions(trees=3, depth=2, min_child_weight=2), folds=4)
 LIGHT_KMEANS = seg.KMeansOptions(starts=3, max_iter=100)
 
 
@@ -29,20 +30,48 @@ def test_balanced_folds_sizes(spark):
     assert again == {r["key"]: r["fold"] for r in folded.collect()}
 
 
-def test_trees_beat_the_mean_on_a_planted_signal(spark):
+def planted(spark, n=400):
+    """Made-up rows whose score follows the first of two features."""
     rnd = random.Random(1)
     rows = []
-    for i in range(400):
+    for i in range(n):
         x1, x2 = rnd.random(), rnd.random()
-        rows.append((str(i), [x1, x2], 3.0 * x1 + 0.1 * rnd.random()))
+        rows.append((str(i), [x1, x2, 0.0], 3.0 * x1 + 0.1 * rnd.random()))
     df = spark.createDataFrame(rows, "global_place_id string, features array<double>, score double")
-    data = reg.assemble(reg.balanced_folds(df, "global_place_id", 4), None)
-    preds = reg.out_of_fold_predictions(data, reg.BoostingOptions(trees=20, depth=3, min_child_weight=5).estimator(), 4)
-    joined = preds.join(df, "global_place_id")
+    return reg.balanced_folds(df, "global_place_id", 4).persist()
+
+
+def test_trees_beat_the_mean_on_a_planted_signal(spark):
+    data = planted(spark)
+    fits = [Fit("m", (0, 1, 2), k) for k in range(4)]
+    trees = fit_trees(data, fits, BoostingOptions(trees=20, depth=3, min_child_weight=5))
+    scored = data.withColumn("predicted_score", held_out_prediction(dict(enumerate(trees))))
     from venuelens.operators.stats import regression_metrics
 
-    assert preds.count() == 400
-    assert regression_metrics(joined, "score", "predicted_score").collect()[0]["r2"] > 0.8
+    assert scored.count() == 400
+    assert regression_metrics(scored, "score", "predicted_score").collect()[0]["r2"] > 0.8
+
+
+def test_shared_and_spread_rows_grow_the_same_trees(spark):
+    data = planted(spark).repartition(3, "global_place_id").persist()
+    fits = [Fit("all", (0, 1, 2)), Fit("one", (1,)), Fit("all", (0, 1, 2), 2)]
+    options = BoostingOptions(trees=12, depth=2, min_child_weight=5)
+    for shared, spread in zip(fit_trees(data, fits, options), fit_trees(data, fits, options, gather_bytes=0)):
+        assert (shared.feature == spread.feature).all() and (shared.threshold == spread.threshold).all()
+        assert np.allclose(shared.value, spread.value)
+
+
+def test_first_tree_equals_a_plain_search_of_all_splits(spark):
+    rows = [(str(i), [float(v), 1.0], float(y), 0) for i, (v, y) in enumerate([(0, 1), (1, 1), (2, 5), (3, 6), (3, 7), (5, 6)])]
+    data = spark.createDataFrame(rows, "global_place_id string, features array<double>, score double, fold int")
+    (tree,) = fit_trees(data, [Fit("m", (0, 1))], BoostingOptions(trees=1, depth=1, learning_rate=1.0, min_child_weight=1, leaf_penalty=0.0))
+    x = np.array([r[1] for r in rows])
+    assert tree.predict(x).tolist() == pytest.approx([1, 1, 6, 6, 6, 6])
+
+
+def test_no_rows_give_models_that_predict_zero(spark):
+    (tree,) = fit_trees(planted(spark).limit(0), [Fit("m", (0,))])
+    assert tree.predict(np.ones((2, 3))).tolist() == [0, 0]
 
 
 def test_out_of_fold_covers_every_record_once(spark, small_dir):
@@ -157,7 +186,7 @@ def test_exported_models_score_a_new_drop_without_refitting(spark, small_dir, sc
         raise AssertionError("scoring a drop must not fit anything")
 
     monkeypatch.setattr(models.FeatureEncoder, "fit", refuse)
-    monkeypatch.setattr(models.reg, "fit_model", refuse)
+    monkeypatch.setattr(models.boosting, "fit_trees", refuse)
     scored = {r.global_place_id: r for r in models.score_prospect_drop(spark, drop, f"{scratch}/exported-models").collect()}
     assert scored.pop("made-up-place").pred_full is not None
     assert len(scored) == kept.count() > 0

@@ -69,38 +69,47 @@ def _sum_deciles(deciles: Sequence[int], measure: str) -> Column:
     return sum((_count(d, measure) for d in deciles), F.lit(0)).cast("bigint")
 
 
+def decile_sums() -> dict[str, Column]:
+    """A record's orders and customers in the top band and over all deciles."""
+    return {
+        "_top_orders": _sum_deciles(TOP_BAND, "orders"),
+        "_top_customers": _sum_deciles(TOP_BAND, "customers"),
+        "_all_orders": _sum_deciles(DECILES, "orders"),
+        "_all_customers": _sum_deciles(DECILES, "customers"),
+    }
+
+
+def top_band_metrics(top_orders: Column, top_customers: Column, all_orders: Column, all_customers: Column) -> dict[str, Column]:
+    """Shares of the top band, and its orders per customer, from the sums of a restaurant key."""
+    return {
+        "top_orders_pcn": percent(top_orders, all_orders),
+        "top_customers_pcn": percent(top_customers, all_customers),
+        "top_repeat_orders": F.coalesce(round_half_even(ratio(top_orders, top_customers), 2), F.lit(0.0)),
+    }
+
+
+def mean_deciles() -> dict[str, Column]:
+    """A record's mean income decile, weighted by orders and by customers."""
+    return {
+        f"mean_decile_{name}": finite_or_zero(
+            weighted_level_mean([F.col(decile_column(d, measure)) for d in DECILES], DECILES, F.col(f"decile_total_{measure}"))
+        )
+        for name, measure in (("order", "orders"), ("customer", "customers"))
+    }
+
+
 def record_metrics(qualified: DataFrame) -> DataFrame:
     """Decile metrics of every record.
 
     Top-band figures are those of the restaurant key: counts are summed over its
     records in one narrow aggregate.  Mean deciles are the record's own.
     """
-    own = {
-        "_top_orders": _sum_deciles(TOP_BAND, "orders"),
-        "_top_customers": _sum_deciles(TOP_BAND, "customers"),
-        "_all_orders": _sum_deciles(DECILES, "orders"),
-        "_all_customers": _sum_deciles(DECILES, "customers"),
-    }
+    own = decile_sums()
     by_key = qualified.groupBy(F.col("restaurant_key").alias("_key"))
     by_key = by_key.agg(*[F.sum(value).alias(name) for name, value in own.items()]).where("_key IS NOT NULL")
-    top_orders, top_customers, all_orders, all_customers = (F.coalesce(name, value) for name, value in own.items())
-    order_counts = [F.col(decile_column(d, "orders")) for d in DECILES]
-    customer_counts = [F.col(decile_column(d, "customers")) for d in DECILES]
     keyed = qualified.join(by_key, F.col("restaurant_key") == F.col("_key"), "left")
-    metrics = keyed.withColumns(
-        {
-            "top_orders_pcn": percent(top_orders, all_orders),
-            "top_customers_pcn": percent(top_customers, all_customers),
-            "top_repeat_orders": F.coalesce(round_half_even(ratio(top_orders, top_customers), 2), F.lit(0.0)),
-            "mean_decile_order": finite_or_zero(
-                weighted_level_mean(order_counts, DECILES, F.col("decile_total_orders"))
-            ),
-            "mean_decile_customer": finite_or_zero(
-                weighted_level_mean(customer_counts, DECILES, F.col("decile_total_customers"))
-            ),
-        }
-    )
-    return metrics.drop("_key", *own)
+    sums = [F.coalesce(name, value) for name, value in own.items()]
+    return keyed.withColumns(top_band_metrics(*sums) | mean_deciles()).drop("_key", *own)
 
 
 def quantile_levels(q: int) -> list[float]:
@@ -213,6 +222,12 @@ def repeated_keys(qualified: DataFrame, key: str = "restaurant_key", record: str
     return qualified.join(counts, F.col(key) == F.col("_rk"), "inner").select(key, record, "records")
 
 
+def duplicate_keys(qualified: DataFrame, key: str = "restaurant_key", record: str = "global_place_id") -> DataFrame:
+    """One row per key on more than one record: its record count and the records' ids in ascending order."""
+    rows = repeated_keys(qualified, key, record)
+    return rows.groupBy(key, "records").agg(F.sort_array(F.collect_list(record)).alias(f"{record}s"))
+
+
 # -- long views per key ------------------------------------------------------
 
 

@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: How often a start with too few centres is drawn again.
+REDRAWS = 20
+
+
 @dataclass(frozen=True)
 class KMeansOptions:
     """Random starts, best of ``starts`` by total within-cluster squared distance."""
@@ -72,19 +76,19 @@ def assign_to_centres(
 def fit_kmeans_starts(
     data: DataFrame, k: int, options: KMeansOptions = KMeansOptions(), vector: str = "vector", parallelism: int = 4
 ) -> list[KMeansModel]:
-    """One MLlib k-means fit per start (seed = options.seed + start), fitted concurrently."""
+    """One MLlib k-means fit per start (seed = options.seed + start), fitted concurrently.
+
+    A random start may draw equal rows and then has fewer than k centres; it is
+    drawn again with other seeds, up to ``REDRAWS`` times.
+    """
 
     def fit(start: int) -> KMeansModel:
-        est = KMeans(
-            k=k,
-            initMode="random",
-            maxIter=options.max_iter,
-            tol=options.tol,
-            seed=options.seed + start,
-            featuresCol=vector,
-            predictionCol="cluster",
-        )
-        return est.fit(data)
+        est = KMeans(k=k, initMode="random", maxIter=options.max_iter, tol=options.tol, featuresCol=vector, predictionCol="cluster")
+        for draw in range(REDRAWS + 1):
+            model = est.setSeed(options.seed + start + draw * options.starts).fit(data)
+            if len(model.clusterCenters()) == k:
+                break
+        return model
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit, range(options.starts)))
@@ -101,9 +105,9 @@ def restart_costs(df: DataFrame, models: Sequence[KMeansModel], k: int, features
     return [(k, start, float(sums[f"c{start}"])) for start in range(len(models))]
 
 
-def kept_start(costs: Sequence[tuple[int, int, float]]) -> int:
-    """The start with the lowest cost, ties to the lower start."""
-    return min(costs, key=lambda c: (c[2], c[1]))[1]
+def kept_start(costs: Sequence[tuple[int, int, float]], centres: Sequence[int]) -> int:
+    """The start with the lowest cost among those with the most centres, ties to the lower start."""
+    return min(costs, key=lambda c: (-centres[c[1]], c[2], c[1]))[1]
 
 
 # -- profiles ------------------------------------------------------------------

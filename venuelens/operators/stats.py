@@ -175,6 +175,19 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return out.select(F.col("n").cast("bigint"), r2.alias("r2"), "mae", "mse")
 
 
+def grouped_errors(df: DataFrame, by: Sequence[str], label: str, prediction: str) -> DataFrame:
+    """records, r2, mae and mse of each group; r2 is null where the label does not vary."""
+    error = F.col(label) - F.col(prediction)
+    sums = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error * error).alias("mse"),
+        F.var_pop(label).alias("_var"),
+    )
+    r2 = F.when(F.col("_var") > 0, 1 - F.col("mse") / F.col("_var"))
+    return sums.select(*by, "records", r2.alias("r2"), "mae", "mse")
+
+
 def metrics_long(metrics: DataFrame, model: Column | str) -> DataFrame:
     """(model, metric, value, step 0) rows for r2, mae and mse of a ``regression_metrics`` row."""
     model_col = F.lit(model) if isinstance(model, str) else model

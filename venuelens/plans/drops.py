@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.plans.models import TrainingOptions, export_models, score_prospects
-from venuelens.session import work_root
+from venuelens.plans.models import ModelRun, TrainingOptions, score_prospects
 from venuelens.sources.delivered import parse_delivered
 from venuelens.sources.tables import PROSPECT_SCHEMA, read_menu, read_table
-from venuelens.sources.workspace import Workspace, workspace_for
+from venuelens.sources.workspace import workspace_for
 
 REPORTED = (
     "file_name", "global_place_id", "restaurant_key", "restaurant_name", "restaurant_district", "online_date",
@@ -22,7 +19,7 @@ REPORTED = (
 def _typed_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered drop with all declared columns, written once."""
     files = read_table(spark, data_dir, "prospect_drop_files")
-    return workspace_for(spark, data_dir).stage("delivered_prospects", lambda: parse_delivered(files, PROSPECT_SCHEMA))
+    return workspace_for(spark, data_dir, "prospect_drop_files").stage("delivered_prospects", lambda: parse_delivered(files, PROSPECT_SCHEMA))
 
 
 def read_delimited_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +28,13 @@ def read_delimited_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_drop(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
-    """Predicted scores of every delivered prospect under the models stored for this folder.
+    """Predicted scores of every delivered prospect under the models of the last training.
 
-    The models are trained on the first call only.  They are stored by folder
-    and options alone, so files that arrive later refit nothing.
+    Only a folder that was never trained on is trained here; files that arrive
+    later refit nothing.
     """
-    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    store = Workspace(spark, f"{work_root(spark)}/stored-models/{name}").scoped("training", options)
-    folder = store.build_once("models", lambda path: export_models(spark, data_dir, path, options))
+    folder = ModelRun(spark, data_dir, options).last_trained()
     drop = _typed_drop(spark, data_dir)
     scored = score_prospects(spark.newSession(), drop, read_menu(spark, data_dir), folder, ("file_name", "global_place_id"))
-    return workspace_for(spark, data_dir).scoped("scored", (folder,)).stage("delivered_predictions", lambda: scored)
+    ws = workspace_for(spark, data_dir, "prospect_drop_files", "menu_items").scoped("scored", folder)
+    return ws.stage("delivered_predictions", lambda: scored)

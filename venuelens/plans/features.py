@@ -21,7 +21,7 @@ def fit_feature_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prospects in the training schema and scale, from the stored encoder; long values."""
     run = ScoringRun(spark, data_dir)
-    fresh = ScoringRun(spark.newSession(), data_dir, workspace=run.ws)
+    fresh = ScoringRun(spark.newSession(), data_dir)
     encoder = fresh.encoder()  # loaded from storage in a fresh session
     prospects = run.prospect_features()
     run.ws.stage("prospect_features_wide", lambda: encoder.to_wide(prospects, ["global_place_id", "restaurant_key", "restaurant_name"]))

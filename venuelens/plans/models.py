@@ -2,9 +2,9 @@
 
 Two models learn the scorecard score from the encoded partner features:
 'compact' on a short list of features and 'full' on every learned feature.
-Each is evaluated on ten folds; every fold's held-out predictions and every
-fitted model are stored, so a stopped run resumes where it stopped and a later
-session scores new rows without refitting.
+Both are stored together with their encoder, so a later session scores new rows
+without refitting.  A log names the models of the last training; jobs that only
+score take those, whatever files have arrived since.
 """
 
 from __future__ import annotations
@@ -12,143 +12,127 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.functions.numeric import round_half_even
+from venuelens.operators import boosting
 from venuelens.operators import regression as reg
 from venuelens.operators.features import COMPACT_FEATURES, FeatureEncoder
 from venuelens.operators.menus import flag_bundles
 from venuelens.operators.prepare import prepare_prospects
-from venuelens.operators.stats import metrics_long, regression_metrics
-from venuelens.plans.stages import CURRENT, ScoringRun
+from venuelens.operators.stats import grouped_errors, metrics_long, regression_metrics
+from venuelens.plans.stages import CURRENT, PREVIOUS, ScoringRun
 from venuelens.sources.sinks import append_run_metrics, read_run_metrics
 from venuelens.sources.tables import read_menu, read_prospects
+from venuelens.sources.workspace import TrainingLog
 
 MODELS = ("compact", "full")
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    boosting: reg.BoostingOptions = reg.BoostingOptions()
+    boosting: boosting.BoostingOptions = boosting.BoostingOptions()
     folds: int = 10
     fold_seed: int = 0
 
 
-def model_positions(encoder: FeatureEncoder, model: str) -> list[int | None] | None:
-    """Feature positions of a model; a compact feature training never saw is a 0 feature."""
-    if model == "full":
-        return None
-    index = {n: i for i, n in enumerate(encoder.names)}
-    return [index.get(n) for n in COMPACT_FEATURES]
-
-
-def parallelism(spark: SparkSession, tasks: int) -> int:
-    return max(1, min(tasks, spark.sparkContext.defaultParallelism))
+def feature_positions(encoder: FeatureEncoder, model: str) -> tuple[int, ...]:
+    """The features a model may use; a compact feature that training never saw would be 0 on every row."""
+    return tuple(i for i, name in enumerate(encoder.names) if model == "full" or name in COMPACT_FEATURES)
 
 
 class ModelRun:
-    """Model stages on top of the scoring stages of one input folder."""
+    """Models trained on one partner drop, with that drop's own scorecard and encoder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()):
+    def __init__(self, spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions(), drop: str = CURRENT):
         self.run = ScoringRun(spark, data_dir)
         self.spark = spark
-        self.ws = self.run.ws.scoped("models", options)
+        self.drop = drop
+        self.ws = self.run.partner_stages(drop).scoped("models", options)
         self.options = options
+        self.log = TrainingLog(spark, data_dir, options)
 
     def model_input(self) -> DataFrame:
         """Training rows: identity, score, scaled features and fold."""
 
         def build() -> DataFrame:
-            card = self.run.scorecard(CURRENT).select("global_place_id", "score")
-            rows = self.run.train_features().select("global_place_id", "restaurant_key", "features").join(
-                card, "global_place_id", "inner"
-            )
+            card = self.run.scorecard(self.drop).select("global_place_id", "score")
+            rows = self.run.train_features(self.drop).select("global_place_id", "restaurant_key", "features")
+            rows = rows.join(card, "global_place_id", "inner")
             return reg.balanced_folds(rows, "global_place_id", self.options.folds, self.options.fold_seed)
 
         return self.ws.stage("model_input", build)
 
-    def _data(self, model: str) -> DataFrame:
-        return reg.assemble(self.model_input(), model_positions(self.run.encoder(), model))
+    def _fit(self, folder: str, folds: Sequence[int | None]) -> None:
+        """Fit both models once for each of ``folds`` (the fold left out) and store their trees."""
+        encoder = self.run.encoder(self.drop)
+        fits = [boosting.Fit(m, feature_positions(encoder, m), fold) for m in MODELS for fold in folds]
+        trees = boosting.fit_trees(self.model_input(), fits, self.options.boosting)
+        boosting.trees_table(self.spark, fits, trees, encoder.names).coalesce(1).write.parquet(folder)
 
-    def oof(self, model: str) -> DataFrame:
-        """Held-out predictions of ``model``, each fold stored as it finishes."""
+    def models(self) -> str:
+        """Folder of the encoder and both full-data fits."""
 
-        def build() -> DataFrame:
-            # One persisted matrix serves all folds of this model; released once they are stored.
-            data = self._data(model).persist(StorageLevel.MEMORY_AND_DISK)
-
-            def write_fold(k, make):
-                return self.ws.stage(f"oof_{model}_fold{k}", make)
-
-            try:
-                preds = reg.out_of_fold_predictions(
-                    data,
-                    self.options.boosting.estimator(),
-                    self.options.folds,
-                    parallelism=parallelism(self.spark, self.options.folds),
-                    write_fold=write_fold,
-                )
-            finally:
-                data.unpersist()
-            labels = self.model_input().select("global_place_id", "score")
-            return preds.join(labels, "global_place_id").select(
-                "global_place_id", F.lit(model).alias("model"), "fold", "score", "predicted_score"
-            )
+        def build(folder: str) -> None:
+            self.run.encoder(self.drop).save(self.spark, f"{folder}/encoder")
+            self._fit(f"{folder}/trees", [None])
 
-        return self.ws.stage(f"oof_{model}", build)
+        return self.ws.build_once("models", build)
 
-    def model_path(self, model: str) -> str:
-        """Folder of the stored full-data fit of ``model``."""
+    def train(self) -> str:
+        """The models of the current inputs, recorded as the last training."""
+        folder = self.models()
+        self.log.record(folder)
+        return folder
 
-        def build(folder: str) -> None:
-            fitted = reg.fit_model(self._data(model), self.options.boosting.estimator())
-            fitted.write().save(folder)
+    def last_trained(self) -> str:
+        """The models of the last training; trains only if there never was one."""
+        return self.log.latest() or self.train()
 
-        return self.ws.build_once(f"model_{model}", build)
+    def out_of_fold(self) -> DataFrame:
+        """Held-out predictions of both models: each record is scored by the fits that never saw its fold."""
 
-    def train_all(self) -> None:
-        """Fit both stored models and both out-of-fold sets, the independent fits concurrently."""
-        self.model_input()
-        self.run.encoder()
-        tasks = [lambda m=m: self.model_path(m) for m in MODELS] + [lambda m=m: self.oof(m) for m in MODELS]
-        reg.run_concurrently(tasks, 4)
+        def build() -> DataFrame:
+            folder = self.ws.build_once("fold_trees", lambda path: self._fit(path, range(self.options.folds)))
+            trees = boosting.load_trees(self.spark.read.parquet(folder), self.run.encoder(self.drop).names)
+            predictions = [
+                F.struct(
+                    F.lit(m).alias("model"),
+                    boosting.held_out_prediction({k: t for (name, k), t in trees.items() if name == m}).alias("predicted_score"),
+                )
+                for m in MODELS
+            ]
+            rows = self.model_input().select("global_place_id", "fold", "score", F.inline(F.array(*predictions)))
+            return rows.select("global_place_id", "model", "fold", "score", "predicted_score")
+
+        return self.ws.stage("out_of_fold", build)
 
     def metrics(self) -> DataFrame:
-        frames = [metrics_long(regression_metrics(self.oof(m), "score", "predicted_score"), m) for m in MODELS]
-        return frames[0].unionByName(frames[1])
+        own = [self.out_of_fold().where(F.col("model") == m) for m in MODELS]
+        compact, full = (metrics_long(regression_metrics(rows, "score", "predicted_score"), m) for rows, m in zip(own, MODELS))
+        return compact.unionByName(full)
 
 
 def train_score_models(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
     """Train and store both regressors, write held-out predictions, append this run's metrics."""
     mr = ModelRun(spark, data_dir, options)
-    mr.train_all()
+    run_id = "train-" + mr.train().rsplit("/", 1)[-1]
     metrics = mr.ws.stage("model_metrics", mr.metrics)
-    run_id = "train-" + mr.ws.committed("model_input").rsplit("/", 1)[-1]
     append_run_metrics(metrics, run_id, mr.ws.path("run_metrics"))
     return metrics.select("model", "metric", "value")
 
 
 def oof_predictions(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
     """Every qualified record's held-out prediction from each model."""
-    mr = ModelRun(spark, data_dir, options)
-    mr.train_all()
-    return mr.oof("compact").unionByName(mr.oof("full"))
-
+    return ModelRun(spark, data_dir, options).out_of_fold()
 
-def _predictions(session: SparkSession, encoder: FeatureEncoder, encoded: DataFrame, paths: dict[str, str], keys: Sequence[str] = ("global_place_id",)) -> DataFrame:
-    """Encoded rows scored by both stored models, which ``session`` loads from ``paths``."""
-    scored = encoded.select(*keys, "features")
-    for model, column in (("compact", "pred_compact"), ("full", "pred_full")):
-        fitted = reg.load_model(session, paths[model])
-        scored = reg.predict_rounded(fitted, reg.assemble(scored, model_positions(encoder, model)), column).drop("vector")
-    return scored.select(*keys, "pred_compact", "pred_full")
 
-
-def _population_predictions(mr: ModelRun, session: SparkSession) -> DataFrame:
-    """The whole scoring population under the fits of its own run."""
-    encoder = FeatureEncoder.load(session, mr.run.ws.committed("feature_encoder"))
-    return _predictions(session, encoder, mr.run.population_features(), {m: mr.model_path(m) for m in MODELS})
+def with_predictions(session: SparkSession, encoded: DataFrame, folder: str) -> DataFrame:
+    """Encoded rows with the predictions of both models that ``session`` loads from ``folder``, rounded to 3 places."""
+    names = FeatureEncoder.load(session, f"{folder}/encoder").names
+    trees = boosting.load_trees(session.read.parquet(f"{folder}/trees"), names)
+    return encoded.withColumns({f"pred_{m}": round_half_even(boosting.predicted(trees[m, None]), 3) for m in MODELS})
 
 
 def export_models(spark: SparkSession, data_dir: str, folder: str, options: TrainingOptions = TrainingOptions()) -> None:
@@ -157,10 +141,9 @@ def export_models(spark: SparkSession, data_dir: str, folder: str, options: Trai
     The fits there belong to no input folder: they stay as they are when drops
     arrive or the library changes.  Fails if the folder already holds fits.
     """
-    mr = ModelRun(spark, data_dir, options)
-    mr.run.encoder().save(spark, f"{folder}/encoder")
-    for model in MODELS:
-        reg.load_model(spark, mr.model_path(model)).write().save(f"{folder}/{model}")
+    stored = ModelRun(spark, data_dir, options).train()
+    for part in ("encoder", "trees"):
+        spark.read.parquet(f"{stored}/{part}").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{part}")
 
 
 def score_prospect_drop(spark: SparkSession, data_dir: str, models_folder: str) -> DataFrame:
@@ -178,28 +161,63 @@ def score_prospects(
 ) -> DataFrame:
     """Raw prospect rows prepared, encoded and scored under stored fits: ``keys`` and both predictions."""
     encoder = FeatureEncoder.load(session, f"{models_folder}/encoder")
-    encoded = encoder.transform(prepare_prospects(prospects, flag_bundles(menu)))
-    return _predictions(session, encoder, encoded, {m: f"{models_folder}/{m}" for m in MODELS}, keys)
+    encoded = encoder.transform(prepare_prospects(prospects, flag_bundles(menu))).select(*keys, "features")
+    return with_predictions(session, encoded, models_folder).drop("features")
 
 
 def batch_predict(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
     """Both stored regressors applied to the whole population, rounded to 3 places."""
     mr = ModelRun(spark, data_dir, options)
-    mr.train_all()
-    fresh = spark.newSession()
-    return mr.ws.stage("population_predictions", lambda: _population_predictions(mr, fresh))
+    folder = mr.train()
+
+    def build() -> DataFrame:
+        encoded = mr.run.population_features().select("global_place_id", "features")
+        return with_predictions(spark.newSession(), encoded, folder).drop("features")
+
+    return mr.run.population_stages().scoped("predictions", options).stage("population_predictions", build)
 
 
 def rescore_from_saved_models(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
-    """Reload the stored encoder and regressors in a new session and rescore the population.
+    """Reload the encoder and regressors of the last training in a new session and rescore the population.
 
-    Models are never refitted here; predictions are written to a new output
-    folder and must equal the stored ones exactly.
+    Nothing is refitted, even if the partners have changed since that training,
+    so a record that was there then keeps its predictions.
     """
     mr = ModelRun(spark, data_dir, options)
-    batch_predict(spark, data_dir, options)  # the storing run: models and its predictions are stored
-    fresh = spark.newSession()
-    return mr.ws.stage("rescored_predictions", lambda: _population_predictions(mr, fresh))
+    folder = mr.last_trained()
+
+    def build() -> DataFrame:
+        fresh = spark.newSession()
+        encoder = FeatureEncoder.load(fresh, f"{folder}/encoder")
+        encoded = encoder.transform(mr.run.population()).select("global_place_id", "features")
+        return with_predictions(fresh, encoded, folder).drop("features")
+
+    return mr.run.population_stages().scoped("rescored", folder).stage("rescored_predictions", build)
+
+
+def model_ageing(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
+    """How well regressors trained on the previous drop predict the scores of today's qualified partners.
+
+    The encoder, the scorecard and the fits are those of the previous drop; the
+    current one only supplies the records to predict and their scores.  Errors
+    are given for the outlets that the training knew, for new ones and for all.
+    """
+    old = ModelRun(spark, data_dir, options, PREVIOUS)
+    now = ScoringRun(spark, data_dir)
+    folder = old.models()
+    encoded = old.run.encoder(PREVIOUS).transform(now.qualified()).select("global_place_id", "features")
+    known = old.model_input().select("global_place_id", F.lit("known").alias("outlets"))
+    scored = (
+        with_predictions(spark, encoded, folder)
+        .join(now.scorecard().select("global_place_id", "score"), "global_place_id")
+        .join(known, "global_place_id", "left")
+    )
+    outlets = F.explode(F.array(F.coalesce("outlets", F.lit("new")), F.lit("all"))).alias("outlets")
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(f"pred_{m}").alias("predicted")) for m in MODELS])
+    rows = scored.select("score", "pred_compact", "pred_full", outlets).select("score", "outlets", F.inline(models))
+    errors = grouped_errors(rows, ["model", "outlets"], "score", "predicted")
+    wanted = spark.createDataFrame([(m, o) for m in MODELS for o in ("known", "new", "all")], "model string, outlets string")
+    return wanted.join(errors, ["model", "outlets"], "left").fillna(0, ["records"])
 
 
 def record_run_metrics(metrics: DataFrame, run_id: str, table_path: str) -> DataFrame:
@@ -213,10 +231,11 @@ def model_search(spark: SparkSession, data_dir: str, options: TrainingOptions =
     from venuelens.operators import search
 
     mr = ModelRun(spark, data_dir, options)
-    data = mr._data("compact").select("global_place_id", "fold", "score", "vector")
+    positions = feature_positions(mr.run.encoder(), "compact")
+    data = reg.assemble(mr.model_input(), positions).select("global_place_id", "fold", "score", "vector")
 
     def build(folder: str) -> None:
-        rows, winner = search.search(data, options.folds, "fold", "score", parallelism(spark, 4))
+        rows, winner = search.search(data, options.folds, "fold", "score", min(4, spark.sparkContext.defaultParallelism))
         winner.write().save(f"{folder}/winner")
         search.leaderboard(spark, rows).coalesce(1).write.parquet(f"{folder}/leaderboard")
 

@@ -15,7 +15,7 @@ from venuelens.operators import segments as seg
 from venuelens.operators.audit import latest_by_key
 from venuelens.operators.keys import left_join_on_key
 from venuelens.operators.regression import assemble
-from venuelens.plans.models import TrainingOptions, batch_predict
+from venuelens.plans.models import ModelRun, TrainingOptions, batch_predict, with_predictions
 from venuelens.plans.stages import CURRENT, ScoringRun
 
 KS = (3, 10)
@@ -23,27 +23,31 @@ CONTEXT_FIRST = ("global_place_id", "restaurant_name", "restaurant_key", "restau
 
 
 class SegmentRun:
-    """Clustering stages of one input folder."""
+    """Clustering stages of one input folder, over the whole population or over its partners alone."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions()):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions(), partners_only: bool = False
+    ):
         self.run = ScoringRun(spark, data_dir)
         self.spark = spark
-        self.ws = self.run.ws.scoped("segments", options)
+        stages = self.run.partner_stages() if partners_only else self.run.population_stages()
+        self.ws = stages.scoped("segments", options)
         self.options = options
+        self.features = self.run.train_features if partners_only else self.run.population_features
 
     def _fit(self, k: int) -> str:
         """Fit every start of k, store the kept model and the start costs; return the model folder."""
 
         def build(folder: str) -> None:
             # One persisted copy serves every start (MLlib would cache one per fit otherwise).
-            data = assemble(self.run.population_features().select("global_place_id", "features"), None)
+            data = assemble(self.features().select("global_place_id", "features"), None)
             data = data.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 models = seg.fit_kmeans_starts(data, k, self.options, parallelism=self.spark.sparkContext.defaultParallelism)
                 costs = seg.restart_costs(data, models, k)
             finally:
                 data.unpersist()
-            kept = seg.kept_start(costs)
+            kept = seg.kept_start(costs, [len(m.clusterCenters()) for m in models])
             models[kept].write().save(f"{folder}/model")
             rows = [(kk, s, c, 1 if s == kept else 0) for kk, s, c in costs]
             self.spark.createDataFrame(rows, "k int, start int, cost double, kept int").coalesce(1).write.parquet(
@@ -64,7 +68,7 @@ class SegmentRun:
         return self.spark.read.parquet(f"{self._fit(k)}/starts")
 
     def fit_all(self) -> None:
-        self.run.population_features()
+        self.features()
         for k in KS:
             self._fit(k)
 
@@ -73,7 +77,7 @@ class SegmentRun:
 
         def build() -> DataFrame:
             self.fit_all()
-            data = assemble(self.run.population_features().select("global_place_id", "features"), None)
+            data = assemble(self.features().select("global_place_id", "features"), None)
             for k in KS:
                 data = self.model(k).setPredictionCol(f"cluster_{k}").transform(data)
             segments = [F.struct(F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster")) for k in KS]
@@ -81,6 +85,11 @@ class SegmentRun:
 
         return self.ws.stage("kmeans_assignments", build)
 
+    def clusters(self) -> DataFrame:
+        """One row per record with its cluster for each k: cluster_k3 and cluster_k10."""
+        own = [F.max(F.when(F.col("k") == k, F.col("cluster"))).alias(f"cluster_k{k}") for k in KS]
+        return self.assignments().groupBy("global_place_id").agg(*own)
+
 
 def kmeans_segments(spark: SparkSession, data_dir: str, options: seg.KMeansOptions = seg.KMeansOptions()) -> DataFrame:
     """Each population record's segment for k = 3 and k = 10; both clusterings are stored."""
@@ -113,11 +122,8 @@ def predict_population(
 
     def build() -> DataFrame:
         preds = batch_predict(spark, data_dir, training)
-        segments = sr.assignments().groupBy("global_place_id").agg(
-            *[F.max(F.when(F.col("k") == k, F.col("cluster"))).alias(f"cluster_k{k}") for k in KS]
-        )
         # The narrow columns meet first, so that the wide population is joined once.
-        results = preds.join(segments, "global_place_id", "full")
+        results = preds.join(sr.clusters(), "global_place_id", "full")
         population = run.population()
         scores = scores_by_key(run.scorecard(CURRENT))
         rest = [c for c in population.columns if c not in CONTEXT_FIRST]
@@ -132,6 +138,30 @@ def predict_population(
     return sr.ws.scoped("predictions", training).stage("combined_predictions", build)
 
 
+def predict_partners_only(
+    spark: SparkSession,
+    data_dir: str,
+    training: TrainingOptions = TrainingOptions(),
+    clustering: seg.KMeansOptions = seg.KMeansOptions(),
+) -> DataFrame:
+    """Scores, predictions and segments of a market's qualified partners, for which no prospect table is needed.
+
+    The clusterings are fitted on these partners alone.
+    """
+    sr = SegmentRun(spark, data_dir, clustering, partners_only=True)
+
+    def build() -> DataFrame:
+        folder = ModelRun(spark, data_dir, training).train()
+        encoded = sr.run.train_features().select("global_place_id", "restaurant_key", "restaurant_name", "features")
+        scores = scores_by_key(sr.run.scorecard(CURRENT)).withColumnRenamed("restaurant_key", "_score_key")
+        rows = with_predictions(spark.newSession(), encoded, folder).join(sr.clusters(), "global_place_id")
+        return left_join_on_key(rows, scores, "restaurant_key", "_score_key").select(
+            "global_place_id", "restaurant_key", "restaurant_name", "score", "pred_compact", "pred_full", "cluster_k3", "cluster_k10"
+        )
+
+    return sr.ws.scoped("predictions", training).stage("partner_predictions", build)
+
+
 def extract_unscored_prospects(
     spark: SparkSession,
     data_dir: str,
@@ -233,6 +263,24 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_views(spark, data_dir).profile()
 
 
+def segment_contrast(spark: SparkSession, data_dir: str, clustering: seg.KMeansOptions = seg.KMeansOptions()) -> DataFrame:
+    """Standardised means of the fitted segments for the features that are among the top three of any segment.
+
+    Means are those of the segments' members.  ``is_top`` marks the segments
+    that a feature is a top one of.
+    """
+    sr = SegmentRun(spark, data_dir, clustering)
+    names = sr.run.encoder().names
+    members = sr.features().select("global_place_id", "features").join(sr.assignments(), "global_place_id")
+    means = seg.cluster_means(members, names)
+    top = seg.top_features(seg.centres_long({k: sr.centres(k) for k in KS}, names, spark))
+    own = top.select("k", "cluster", "feature", F.lit(1).alias("is_top"))
+    rows = seg.contrast(seg.cluster_profile(means), top)
+    rows = rows.join(means.select("k", "cluster", "feature", F.col("value").alias("member_mean")), ["k", "cluster", "feature"])
+    rows = rows.join(own, ["k", "cluster", "feature"], "left").fillna(0, ["is_top"])
+    return rows.select("k", "cluster", "feature", "value", "col_index", "member_mean", "is_top")
+
+
 def segment_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three centre coordinates of every fitted segment."""
     return fitted_views(spark, data_dir).top()

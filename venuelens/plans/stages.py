@@ -2,12 +2,14 @@
 
 ``ScoringRun`` names the stage tables that jobs build on (prepared drops,
 qualified partners, scorecards, encoded features, fitted models).  A stage
-is computed on first use, written to the workspace and read back, so:
+is computed on first use, written to a workspace keyed by the tables it is made
+from, and read back, so:
 
 * jobs that need the same stage share one computation,
 * lineage is cut at every stage, so a lost executor recomputes only from the
   last written table,
-* a job that stops restarts from its last committed stage.
+* a job that stops restarts from its last committed stage,
+* a new or changed table outdates only what depends on it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import prepare as prep
+from venuelens.operators.features import FeatureEncoder
 from venuelens.operators.menus import flag_bundles
 from venuelens.operators.qualify import QualifyOptions, qualify
 from venuelens.operators.scorecard import ScorecardOptions, build_scorecard
@@ -35,14 +38,23 @@ class ScoringRun:
         data_dir: str,
         qualify_options: QualifyOptions = QualifyOptions(),
         scorecard_options: ScorecardOptions = ScorecardOptions(),
-        workspace: Workspace | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.qualify_options = qualify_options
         self.scorecard_options = scorecard_options
-        # Options decide what the stages hold, so runs with other options keep their own.
-        self.ws = (workspace or workspace_for(spark, self.data_dir)).scoped("run", (qualify_options, scorecard_options))
+        #: Results of jobs that may read any table of both drops.
+        self.ws = self.stages_of("partner_outlets", "partner_outlets_prev", "prospect_outlets", "menu_items")
+
+    def stages_of(self, *tables: str) -> Workspace:
+        """Stages made from these tables only; runs with other options keep their own."""
+        return workspace_for(self.spark, self.data_dir, *tables).scoped("run", (self.qualify_options, self.scorecard_options))
+
+    def partner_stages(self, drop: str = CURRENT) -> Workspace:
+        return self.stages_of(PARTNER_TABLES[drop], "menu_items")
+
+    def population_stages(self) -> Workspace:
+        return self.stages_of(PARTNER_TABLES[CURRENT], "prospect_outlets", "menu_items")
 
     # -- raw inputs ---------------------------------------------------------
     def partners_raw(self, drop: str = CURRENT) -> DataFrame:
@@ -61,60 +73,58 @@ class ScoringRun:
 
     def menus_stage(self) -> DataFrame:
         """The combined menu stage table, written once."""
-        return self.ws.stage("menus", self.menus)
+        return self.stages_of("menu_items").stage("menus", self.menus)
 
     def prepared_partners(self, drop: str = CURRENT) -> DataFrame:
-        return self.ws.stage(
+        return self.partner_stages(drop).stage(
             f"prepared_partners_{drop}", lambda: prep.prepare_partners(self.partners_raw(drop), self.menus())
         )
 
     def prepared_prospects(self) -> DataFrame:
-        return self.ws.stage("prepared_prospects", lambda: prep.prepare_prospects(self.prospects_raw(), self.menus()))
+        return self.stages_of("prospect_outlets", "menu_items").stage(
+            "prepared_prospects", lambda: prep.prepare_prospects(self.prospects_raw(), self.menus())
+        )
 
     def qualified(self, drop: str = CURRENT) -> DataFrame:
-        return self.ws.stage(
+        return self.partner_stages(drop).stage(
             f"qualified_{drop}", lambda: qualify(self.prepared_partners(drop), self.qualify_options)
         )
 
     def scorecard(self, drop: str = CURRENT) -> DataFrame:
-        return self.ws.stage(
+        return self.partner_stages(drop).stage(
             f"scorecard_{drop}", lambda: build_scorecard(self.qualified(drop), self.scorecard_options)
         )
 
     # -- features -----------------------------------------------------------
-    def encoder(self):
-        """The feature encoder fitted on the qualified current partners (stored, then reloaded)."""
-        from venuelens.operators.features import FeatureEncoder
-
-        folder = self.ws.build_once(
+    def encoder(self, drop: str = CURRENT) -> FeatureEncoder:
+        """The feature encoder fitted on a drop's qualified partners (stored, then reloaded)."""
+        folder = self.partner_stages(drop).build_once(
             "feature_encoder",
-            lambda path: FeatureEncoder.fit(self.qualified(CURRENT)).save(self.spark, path),
+            lambda path: FeatureEncoder.fit(self.qualified(drop)).save(self.spark, path),
         )
         return FeatureEncoder.load(self.spark, folder)
 
-    def train_features(self) -> DataFrame:
-        """Qualified partners encoded: identity, ``features`` (scaled) and ``raw_features``."""
-        encoder = self.encoder()
-        return self.ws.stage(
+    def train_features(self, drop: str = CURRENT) -> DataFrame:
+        """A drop's qualified partners under its own encoder: identity, ``features`` (scaled) and ``raw_features``."""
+        return self.partner_stages(drop).stage(
             "train_features",
-            lambda: encoder.transform(self.qualified(CURRENT), keep_raw=True).select(
+            lambda: self.encoder(drop).transform(self.qualified(drop), keep_raw=True).select(
                 "global_place_id", "restaurant_key", "restaurant_name", "features", "raw_features"
             ),
         )
 
     def prospect_features(self) -> DataFrame:
         """Prepared prospects encoded on the training vocabulary and ranges."""
-        encoder = self.encoder()
-        return self.ws.stage(
+        return self.population_stages().stage(
             "prospect_features",
-            lambda: encoder.transform(self.prepared_prospects(), keep_raw=True).select(
+            lambda: self.encoder().transform(self.prepared_prospects(), keep_raw=True).select(
                 "global_place_id", "restaurant_key", "restaurant_name", "features", "raw_features"
             ),
         )
 
     def population(self) -> DataFrame:
         """All prepared prospects and the qualified partners, stacked by column name."""
-        return self.ws.stage(
+        return self.population_stages().stage(
             "scoring_population",
             lambda: self.prepared_prospects().unionByName(self.qualified(CURRENT), allowMissingColumns=True),
         )

@@ -34,9 +34,9 @@ def _split_files(names: list[str]):
                     raise ValueError(f"{file_name} lacks the columns {absent}")
                 places = [header.index(n) for n in names]
                 for some in batched(filter(None, records), BATCH_RECORDS):
-                    if any(len(record) != len(header) for record in some):
+                    if any(len(record) > len(header) for record in some):
                         raise ValueError(f"{file_name} has a record whose fields do not match its header")
-                    columns = [pa.array([record[p] for record in some], pa.string()) for p in places]
+                    columns = [pa.array([record[p] if p < len(record) else None for record in some], pa.string()) for p in places]
                     yield pa.record_batch([pa.array([file_name] * len(some), pa.string()), *columns], names=["file_name", *names])
 
     return split
@@ -54,8 +54,9 @@ def parse_delivered(files: DataFrame, declared: T.StructType) -> DataFrame:
     """Records of the files (file_name, content): file_name, the declared columns and bad_columns.
 
     Fields are found by header name; undeclared ones are ignored.  A number
-    that cannot be read is null and its column is named in bad_columns.  A file
-    without a declared column, or a record that does not fit its header, is an error.
+    that cannot be read is null and its column is named in bad_columns.  Fields
+    that a short record lacks are null.  A file without a declared column, or a
+    record with more fields than its header, is an error.
     """
     names = declared.fieldNames()
     text = T.StructType([T.StructField(n, T.StringType()) for n in ("file_name", *names)])

@@ -139,14 +139,41 @@ class Workspace:
         return self.spark.read.parquet(self.build_once(name, write))
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode())
-    for name, length, mtime in HadoopFiles(spark).listing(data_dir):
-        digest.update(f"{name}|{length}|{mtime}".encode())
+def _fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    base, files = data_dir.rstrip("/"), HadoopFiles(spark)
+    digest = hashlib.sha1(base.encode())
+    for path in [f"{base}/{name}.parquet" for name in tables] or [base]:
+        for name, length, mtime in files.listing(path) if files.exists(path) else ():
+            digest.update(f"{name}|{length}|{mtime}".encode())
     return digest.hexdigest()[:12]
 
 
-def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
-    """Workspace of one input folder, keyed by the code and the input files."""
+def workspace_for(spark: SparkSession, data_dir: str, *tables: str) -> Workspace:
+    """Workspace of what is derived from some ``tables`` of an input folder (from all its files if none is named).
+
+    It is keyed by the code and by those tables' files, so nothing in it is
+    rebuilt when another file arrives or changes.
+    """
     root = work_root(spark)
-    return Workspace(spark, f"{root}/venuelens-{code_version()}/{_fingerprint(spark, data_dir)}")
+    return Workspace(spark, f"{root}/venuelens-{code_version()}/{_fingerprint(spark, data_dir, tables)}")
+
+
+class TrainingLog:
+    """Which models each training of an input folder stored, oldest first; new files in the folder change nothing here."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, options: object):
+        name = hashlib.sha1(repr((data_dir.rstrip("/"), options)).encode()).hexdigest()[:12]
+        self.path = f"{work_root(spark)}/venuelens-{code_version()}/trainings-{name}"
+        self.files = HadoopFiles(spark)
+
+    def latest(self) -> str | None:
+        """Folder of the models that the last training stored, or None."""
+        entries = self.files.listing(self.path) if self.files.exists(self.path) else []
+        # An entry is empty only while it is being written.
+        folders = [self.files.read_text(name) for name, length, _ in entries if length]
+        return folders[-1] if folders else None
+
+    def record(self, folder: str) -> None:
+        """Make ``folder`` the last training."""
+        if self.latest() != folder:
+            self.files.write_text(f"{self.path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", folder)
