@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .blocks import NOT_SPACE, Block, find_words, mix, shingle_hashes, text_blocks
@@ -164,7 +164,7 @@ def _sign(size: int, percent: int, weights: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(2)):
                 sets = shingle_sets(block, size)
                 ids = sets.ids.view(np.int64)
                 plan = Fragments(percent, int(sets.sizes.max(initial=1)), weights)
@@ -184,6 +184,7 @@ def _sign(size: int, percent: int, weights: np.ndarray):
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column(0)[block.first : block.last],
+                        "row_key": batch.column(1)[block.first : block.last],
                         "n_shingles": sets.sizes,
                         "set_id": ids,
                         "signatures": lists,
@@ -227,7 +228,6 @@ def _link_blocks(size: int, percent: int):
     def solve(texts: dict[int, pa.Scalar]) -> Iterator[tuple[int, int]]:
         names, column = list(texts), pa.array(texts.values(), pa.large_string())
         sets = join_sets([shingle_sets(block, size) for block in text_blocks(column)])
-        # An id that is repeated with another text brings that text along; it belongs to another set.
         yield from ((names[a], names[b]) for a, b in link_sets(sets, percent))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,17 +265,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     nothing.  Rows with null ids take part; their component is named by a known
     id if it has one.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, set_id long, signatures array<long>"
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
+    schema = "doc_id long, row_key long, n_shingles long, set_id long, signatures array<long>"
     weights = rarity_weights(rows.select("text"), shingle_words)
     signed = written(rows.mapInArrow(_sign(shingle_words, percent, weights), schema), "signed-sets")
     sets = signed.where("n_shingles > 0").groupBy("set_id")
-    sets = sets.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+    sets = sets.agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
 
     entries = signed.select("set_id", F.explode("signatures").alias("signature"))
     previous = F.expr("lag(set_id) over (partition by signature order by set_id)")
     candidates = entries.select(F.col("set_id").alias("a"), previous.alias("b")).where("a <> b")
-    links = _links_in_families(rows, sets, connected_components(candidates), shingle_words, percent)
+    links = links_in_families(rows, sets, connected_components(candidates), shingle_words, percent)
 
     joined = sets.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = written(joined.select("set_id", "first_id", F.coalesce("root", "set_id").alias("root")), "set-components")
@@ -286,8 +286,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     )
 
 
-def _links_in_families(rows: DataFrame, sets: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the sets of each family and return a forest of their links (a, b)."""
+def row_key() -> Column:
+    """A hash of a row's id and text, by which one of the rows with a set is found again whatever the ids."""
+    return F.xxhash64("doc_id", "text")
+
+
+def links_in_families(rows: DataFrame, sets: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare the sets of each family and return a forest of their links (a, b).
+
+    ``rows`` has row_key and text; ``sets`` has set_id, n_shingles and the
+    row_key of a row with that set; ``families`` has a root for each set_id (node).
+    """
     roots = families.select(F.col("root").alias("node"), "root").distinct()
     members = families.unionByName(roots).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     members = written(members.join(sets, "set_id"), "families")
@@ -295,8 +304,8 @@ def _links_in_families(rows: DataFrame, sets: DataFrame, families: DataFrame, si
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
     # Families grow with the corpus, so they are never broadcast.
-    wanted = members.select("family", F.col("first_id")).hint("merge")
-    texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["first_id"])).select("family", "text")
+    wanted = members.select("family", "row_key").hint("merge")
+    texts = rows.join(wanted, "row_key").select("family", "text")
     texts = texts.mapInArrow(_set_of_text(size), "family long, set_id long, text string")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     pairs = (
