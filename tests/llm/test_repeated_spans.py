@@ -37,3 +37,12 @@ def test_removal_equals_counting_every_string(spark, length):
     got = repeated_spans.remove_repeats(docs, length).collect()
     assert sorted(((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == brute_force(rows, length)
     assert repeated_spans.remove_repeats(docs.limit(0), length).count() == 0
+
+
+def test_a_repeat_deep_inside_a_very_long_text(spark):
+    # Made-up texts: a passage with a period of 13 bytes lies across byte 2**24 of one and stands alone in the other.
+    passage = "abcdefghijklm" * 20
+    before = "".join(random.Random(5).choices("nopqrstuvwxyz ", k=(1 << 24) - 100))
+    docs = spark.createDataFrame([(1, before + passage + "."), (2, passage)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in repeated_spans.remove_repeats(docs).select("doc_id", "n_removed").collect()}
+    assert got == {1: len(passage), 2: len(passage)}

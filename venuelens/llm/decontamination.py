@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .blocks import ALPHANUMERIC, LOWER, Block, Words, find_words, shingle_hashes, text_blocks
-from .staging import written
+from .staging import with_row_numbers, written
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -245,13 +245,11 @@ def hit_words() -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text holds no benchmark window.
-
-    Where rows share an id, they go together.
-    """
-    bad = benchmark_hits(docs, benchmark, window).where(F.size("items") > 0)
-    bad = bad.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The rows of ``docs``, all columns, whose text holds no benchmark window; other rows with the same id stay."""
+    numbered, row = with_row_numbers(docs)
+    hits = benchmark_hits(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark, window)
+    bad = hits.where(F.size("items") > 0).select(F.col("doc_id").alias(row))
+    return numbered.join(bad, row, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

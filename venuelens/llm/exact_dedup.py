@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import written
+from .staging import one_row_per_group, written
 
 _RUN_SCHEMA = "doc_id long, text_sha256 string, part int, edge int, part_keep long, part_size long, n_bytes long"
 _ARROW_RUNS = pa.schema(
@@ -146,19 +146,14 @@ def group_equal_texts(docs: DataFrame, keep: str = "smallest", normalise: Column
 def drop_equal_texts(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The rows of ``docs``, all columns, with one row for each distinct text.
 
-    Rows that repeat both the id and the text count as copies too.
+    The row with the ``smallest`` or ``largest`` id stays, one without an id only
+    if no row with the same text has one.
     """
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    counted = group_equal_texts(docs, keep).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    counted = written(counted.agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")), "equal-text-ids")
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_sha"))
-    left = docs.join(counted.where("not _kept"), here, "left_anti")
-    again = counted.where("_kept and _rows > 1")
-    if again.isEmpty():
-        return left
-    return left.join(again, here, "left_anti").unionByName(
-        left.join(again, here, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+
+    def group(rows: DataFrame) -> DataFrame:
+        return group_equal_texts(rows).withColumnRenamed("keep_id", "group")
+
+    return one_row_per_group(docs, group, largest=keep == "largest")
 
 
 def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:

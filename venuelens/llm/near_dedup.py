@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .blocks import NOT_SPACE, Block, find_words, mix, shingle_hashes, text_blocks
 from .components import connected_components
-from .staging import written
+from .staging import one_row_per_group, written
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -323,15 +323,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
 
     The row with the smallest id stays, one without an id only if no row of its group has one.
     """
-    # Ids can be null or repeated, so rows are told apart by a number that is stored with them.
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
-    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").cast("long").alias("id"), "_row")
-    members = groups.join(numbered.select("_row", rank.alias("rank")), "_row")
-    first = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = members.join(first, "component_id").where("_row <> first._row").select("_row")
-    return numbered.join(gone, "_row", "left_anti").select(*docs.columns)
+    def group(rows: DataFrame) -> DataFrame:
+        return near_duplicates(rows, shingle_words, percent).withColumnRenamed("component_id", "group")
+
+    return one_row_per_group(docs, group)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

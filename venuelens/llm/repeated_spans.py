@@ -10,7 +10,8 @@ bytes that all its strings hold, and a whole, the bytes that they cover:
 * if the core occurs once, none does;
 * otherwise the run is cut into shorter ones, down to single strings.
 
-Runs with equal wholes are cut once, whatever their number.  The result is
+Runs with equal wholes are cut once, whatever their number.  Their bytes are taken
+out of the texts first, so that later passes read only these passages.  The result is
 exact, and what is shuffled is about one row per eighty bytes of text and a few
 rows for each edge of a repeated passage.
 """
@@ -34,9 +35,11 @@ GRAM = 32
 #: Most strings in the runs of each further pass; the last one judges single strings.
 WIDTHS = (16, 1)
 #: Low bits of an anchor key that hold its place, for the leftmost of equal hashes.
-PLACE_BITS = 24
+PLACE_BITS = 32
 RUN = ("start", "count", "place", "core", "whole")
-RUN_SCHEMA = "row long, start long, count long, place long, core long, whole long"
+#: ``base`` is where the passage that a run was found in begins.
+RUN_SCHEMA = "row long, base long, start long, count long, place long, core long, whole long"
+PASSAGE_SCHEMA = "row long, base long, count long, place long, text binary"
 
 
 def _sliding_minimum(keys: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +90,7 @@ def _whole(data: np.ndarray, start: np.ndarray, count: np.ndarray, place: np.nda
 
 
 def cut_runs(data: np.ndarray, runs: dict[str, np.ndarray], width: int, length: int) -> dict[str, np.ndarray]:
-    """Cut runs of one text at every ``width`` strings, counted back from the anchor, so that equal strings are cut alike.
+    """Cut runs at every ``width`` strings, counted back from the anchor, so that equal strings are cut alike.
 
     The core of a piece is that of a full piece, also where the run ends before.
     """
@@ -118,18 +121,37 @@ def _find_runs(length: int):
             for block in text_blocks(batch.column(1), 1 << 20):
                 runs = anchored_runs(block, length)
                 runs["row"] = batch.column(0)[block.first : block.last].to_numpy()[runs.pop("text")]
-                yield pa.record_batch({k: runs[k] for k in ("row", *RUN)})
+                yield pa.record_batch({"row": runs["row"], "base": np.zeros_like(runs["row"])} | {k: runs[k] for k in RUN})
 
     return find
 
 
-def _cut_texts(width: int, length: int):
+def _take_out(length: int):
+    """The bytes that each run covers, as passages of their own."""
+
+    def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, base, text, runs in zip(*batch.columns):
+                start, count, place = (x.to_numpy() for x in runs.values.flatten())
+                raw, first = text.as_buffer(), start - base.as_py()
+                parts = [raw[i : i + n] for i, n in zip(first.tolist(), (count + length - 1).tolist())]
+                rows = np.full(len(start), row.as_py())
+                yield pa.record_batch([rows, start, count, place, pa.array(map(bytes, parts), pa.binary())], names=["row", "base", "count", "place", "text"])
+
+    return take_out
+
+
+def _cut_passages(width: int, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, runs in zip(*batch.columns):
-                fields = dict(zip(("start", "count", "place"), (x.to_numpy() for x in runs.values.flatten())))
-                pieces = cut_runs(np.frombuffer(text.as_buffer(), dtype=np.uint8), fields, width, length)
-                yield pa.record_batch({"row": np.full(len(pieces["start"]), row.as_py()), **pieces})
+            row, base, count, place = (batch.column(k).to_numpy() for k in range(4))
+            for block in text_blocks(batch.column(4)):
+                own = slice(block.first, block.last)
+                shift = base[own] - block.bounds[:-1]  # from places in the block to places in the texts
+                pieces = cut_runs(block.data, {"start": block.bounds[:-1], "count": count[own], "place": place[own] - shift}, width, length)
+                owner = np.searchsorted(block.bounds, pieces["start"], side="right") - 1
+                pieces["start"], pieces["place"] = pieces["start"] + shift[owner], pieces["place"] + shift[owner]
+                yield pa.record_batch({"row": row[own][owner], "base": base[own][owner]} | pieces)
 
     return cut
 
@@ -160,15 +182,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(runs: DataFrame, length: int) -> DataFrame:
     """Where the runs lie whose whole occurs more than once."""
-    twice = runs.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
+    # Stored, so that a whole with very many runs can be split when it is joined.
+    twice = written(runs.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "repeated-wholes")
     return runs.join(twice, "whole").select("row", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
 
 
 def _unclear(runs: DataFrame) -> DataFrame:
     """One run for each whole whose core other wholes have too."""
     mixed = runs.groupBy("core").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
+    mixed = written(mixed.select("core"), "mixed-cores")
     shared = runs.join(mixed, "core", "left_semi")
-    return shared.groupBy("whole").agg(F.min(F.struct("row", "start", "count", "place")).alias("run")).select("run.*")
+    return shared.groupBy("whole").agg(F.min(F.struct("row", "base", "start", "count", "place")).alias("run")).select("run.*")
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -183,10 +207,12 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     rows = written(rows.mapInArrow(_number_rows, "row long, doc_id long, text binary"), "numbered-texts")
     runs = written(rows.select("row", "text").mapInArrow(_find_runs(length), RUN_SCHEMA), "anchored-runs")
     repeats = [_repeated(runs, length)]
+    passages = rows.select("row", F.lit(0).cast("long").alias("base"), "text")
     for width in WIDTHS:
-        unclear = _unclear(runs).groupBy("row").agg(F.collect_list(F.struct("start", "count", "place")).alias("runs"))
-        texts = rows.select("row", "text").join(unclear.hint("merge"), "row")  # grows with the corpus: no broadcast
-        runs = written(texts.mapInArrow(_cut_texts(width, length), RUN_SCHEMA), "cut-runs")
+        unclear = _unclear(runs).groupBy("row", "base").agg(F.collect_list(F.struct("start", "count", "place")).alias("runs"))
+        texts = passages.join(unclear.hint("merge"), ["row", "base"])  # grows with the corpus: no broadcast
+        passages = written(texts.select("row", "base", "text", "runs").mapInArrow(_take_out(length), PASSAGE_SCHEMA), "unclear-passages")
+        runs = written(passages.mapInArrow(_cut_passages(width, length), RUN_SCHEMA), "cut-runs")
         repeats.append(_repeated(runs, length))
     spans = reduce(DataFrame.unionByName, repeats).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return rows.join(spans.hint("merge"), "row", "left").select("doc_id", "text", "spans").mapInArrow(
