@@ -6,11 +6,13 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuelens.operators.boosting import BoostingOptions
 from venuelens.operators.qualify import QualifyOptions
 from venuelens.operators.ranking import rank_in_groups
 from venuelens.operators.segments import KMeansOptions
+from venuelens.operators.updates import merge_drop
 from venuelens.plans import drops, models, outreach, scoring, segments
 from venuelens.plans.stages import ScoringRun
 
@@ -124,3 +126,49 @@ def test_contrast_marks_three_top_features_per_segment(spark, small_dir):
         assert len(own) == k * len({r.feature for r in own})
         assert all(sum(r.is_top for r in own if r.cluster == c) == 3 for c in range(k))
         assert all(any(r.is_top for r in own if r.feature == f) for f in {r.feature for r in own})
+
+
+def test_a_drop_is_merged_column_by_column(spark):
+    schema = T.StructType().add("global_place_id", T.StringType()).add("name", T.StringType()).add("x", T.DoubleType())
+    # Made-up records: unchanged, changed to null, absent and new.
+    known = spark.createDataFrame([("a", None, 1.0), ("b", "B", 2.0), ("c", "C", None)], schema)
+    delivered = spark.createDataFrame([("a", "", 1.0), ("b", "b", None), ("d", "D", 4.0)], schema)
+    got = {r.global_place_id: tuple(r)[1:] for r in merge_drop(known, delivered, schema).collect()}
+    assert got == {
+        "a": (None, 1.0, "unchanged", []),
+        "b": ("b", None, "changed", ["name", "x"]),
+        "c": ("C", None, "absent", []),
+        "d": ("D", 4.0, "new", []),
+    }
+
+
+def test_refreshed_predictions_come_from_the_store_or_the_new_record(spark, small_dir):
+    changes = {r.global_place_id: r.change for r in drops.update_prospects(spark, small_dir).collect()}
+    stored = {r.global_place_id: (r.pred_compact, r.pred_full) for r in models.batch_predict(spark, small_dir, LIGHT).collect()}
+    fresh = {r.global_place_id: (r.pred_compact, r.pred_full) for r in drops.score_new_drop(spark, small_dir, LIGHT).collect()}
+    rows = drops.refresh_predictions(spark, small_dir, LIGHT).collect()
+    assert {r.global_place_id for r in rows} == changes.keys() and {"new", "changed"} <= set(changes.values())
+    for r in rows:
+        assert r.rescored == (changes[r.global_place_id] in ("new", "changed"))
+        assert (r.pred_compact, r.pred_full) == (fresh if r.rescored else stored)[r.global_place_id]
+        assert r.pred_full_before == stored.get(r.global_place_id, (None, None))[1]
+
+
+def test_versions_rank_prospects_side_by_side(spark, small_dir):
+    rows = outreach.compare_model_versions(spark, small_dir, LIGHT).collect()
+    stored = {r.global_place_id: r.pred_full for r in models.batch_predict(spark, small_dir, LIGHT).collect()}
+    for r in rows:
+        assert r.pred_current == stored[r.global_place_id]
+        area = [o for o in rows if o.restaurant_area == r.restaurant_area]
+        assert r.rank_previous == 1 + sum(o.pred_previous > r.pred_previous for o in area)
+        assert r.rank_current == 1 + sum(o.pred_current > r.pred_current for o in area)
+
+
+def test_unchanged_partners_stay_in_their_segment(spark, small_dir):
+    rows = segments.segment_migration(spark, small_dir, LIGHT_KMEANS).collect()
+    run = ScoringRun(spark, small_dir)
+    both = run.qualified().join(run.qualified(models.PREVIOUS), "global_place_id", "left_semi").count()
+    assert len(rows) == both * len(segments.KS) and all(r.moved == (r.cluster_before != r.cluster_now) for r in rows)
+    old = {r.global_place_id: r.features for r in run.encoder().transform(run.qualified(models.PREVIOUS)).collect()}
+    new = {r.global_place_id: r.features for r in run.train_features().collect()}
+    assert not any(r.moved for r in rows if old[r.global_place_id] == new[r.global_place_id])

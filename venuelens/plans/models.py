@@ -80,6 +80,14 @@ class ModelRun:
 
         return self.ws.build_once("models", build)
 
+    def run_id(self) -> str:
+        """Names the stored models of this drop."""
+        return self.models().rsplit("/", 1)[-1]
+
+    def stored(self, run_id: str) -> str:
+        """Folder of the models that were stored under ``run_id``."""
+        return self.ws.path("models", run_id)
+
     def train(self) -> str:
         """The models of the current inputs, recorded as the last training."""
         folder = self.models()

@@ -16,7 +16,7 @@ from venuelens.operators.audit import latest_by_key
 from venuelens.operators.keys import left_join_on_key
 from venuelens.operators.regression import assemble
 from venuelens.plans.models import ModelRun, TrainingOptions, batch_predict, with_predictions
-from venuelens.plans.stages import CURRENT, ScoringRun
+from venuelens.plans.stages import CURRENT, PREVIOUS, ScoringRun
 
 KS = (3, 10)
 CONTEXT_FIRST = ("global_place_id", "restaurant_name", "restaurant_key", "restaurant_id_local", "model_training_data")
@@ -75,15 +75,16 @@ class SegmentRun:
     def assignments(self) -> DataFrame:
         """(global_place_id, k, cluster) for both k, in one pass over the population."""
 
-        def build() -> DataFrame:
-            self.fit_all()
-            data = assemble(self.features().select("global_place_id", "features"), None)
-            for k in KS:
-                data = self.model(k).setPredictionCol(f"cluster_{k}").transform(data)
-            segments = [F.struct(F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster")) for k in KS]
-            return data.select("global_place_id", F.inline(F.array(*segments)))
+        return self.ws.stage("kmeans_assignments", lambda: self.assign(self.features()))
 
-        return self.ws.stage("kmeans_assignments", build)
+    def assign(self, encoded: DataFrame) -> DataFrame:
+        """(global_place_id, k, cluster) of encoded rows under the stored models."""
+        self.fit_all()
+        data = assemble(encoded.select("global_place_id", "features"), None)
+        for k in KS:
+            data = self.model(k).setPredictionCol(f"cluster_{k}").transform(data)
+        segments = [F.struct(F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster")) for k in KS]
+        return data.select("global_place_id", F.inline(F.array(*segments)))
 
     def clusters(self) -> DataFrame:
         """One row per record with its cluster for each k: cluster_k3 and cluster_k10."""
@@ -281,6 +282,19 @@ def segment_contrast(spark: SparkSession, data_dir: str, clustering: seg.KMeansO
     return rows.select("k", "cluster", "feature", "value", "col_index", "member_mean", "is_top")
 
 
+def segment_migration(spark: SparkSession, data_dir: str, clustering: seg.KMeansOptions = seg.KMeansOptions()) -> DataFrame:
+    """Partners that qualify in both drops, with the segment they are in now and the one their previous record falls into.
+
+    Clusterings and encoder are those of the current population.
+    """
+    sr = SegmentRun(spark, data_dir, clustering)
+    before = sr.assign(sr.run.encoder().transform(sr.run.qualified(PREVIOUS))).withColumnRenamed("cluster", "cluster_before")
+    partners = sr.run.qualified(CURRENT).select("global_place_id")
+    now = sr.assignments().withColumnRenamed("cluster", "cluster_now").join(partners, "global_place_id", "left_semi")
+    moved = (F.col("cluster_before") != F.col("cluster_now")).cast("int").alias("moved")
+    return before.join(now, ["global_place_id", "k"]).select("global_place_id", "k", "cluster_before", "cluster_now", moved)
+
+
 def segment_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three centre coordinates of every fitted segment."""
     return fitted_views(spark, data_dir).top()
