@@ -180,6 +180,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _recurring(runs: DataFrame) -> DataFrame:
+    """Runs whose core occurs more than once.  No string of the others repeats, and most runs are among those."""
+    cores = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    return written(runs.join(written(cores, "repeated-cores"), "core", "left_semi"), "recurring-runs")
+
+
 def _repeated(runs: DataFrame, length: int) -> DataFrame:
     """Where the runs lie whose whole occurs more than once."""
     # Stored, so that a whole with very many runs can be split when it is joined.
@@ -206,6 +212,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     rows = written(rows.mapInArrow(_number_rows, "row long, doc_id long, text binary"), "numbered-texts")
     runs = written(rows.select("row", "text").mapInArrow(_find_runs(length), RUN_SCHEMA), "anchored-runs")
+    runs = _recurring(runs)
     repeats = [_repeated(runs, length)]
     passages = rows.select("row", F.lit(0).cast("long").alias("base"), "text")
     for width in WIDTHS:
