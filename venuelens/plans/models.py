@@ -19,6 +19,7 @@ from venuelens.functions.numeric import round_half_even
 from venuelens.operators import boosting
 from venuelens.operators import regression as reg
 from venuelens.operators.features import COMPACT_FEATURES, FeatureEncoder
+from venuelens.operators.importance import permutation_importance
 from venuelens.operators.menus import flag_bundles
 from venuelens.operators.prepare import prepare_prospects
 from venuelens.operators.stats import grouped_errors, metrics_long, regression_metrics
@@ -98,12 +99,16 @@ class ModelRun:
         """The models of the last training; trains only if there never was one."""
         return self.log.latest() or self.train()
 
+    def fold_trees(self) -> dict[tuple[str, int | None], boosting.Trees]:
+        """The fits of both models by the fold that they never saw."""
+        folder = self.ws.build_once("fold_trees", lambda path: self._fit(path, range(self.options.folds)))
+        return boosting.load_trees(self.spark.read.parquet(folder), self.run.encoder(self.drop).names)
+
     def out_of_fold(self) -> DataFrame:
         """Held-out predictions of both models: each record is scored by the fits that never saw its fold."""
 
         def build() -> DataFrame:
-            folder = self.ws.build_once("fold_trees", lambda path: self._fit(path, range(self.options.folds)))
-            trees = boosting.load_trees(self.spark.read.parquet(folder), self.run.encoder(self.drop).names)
+            trees = self.fold_trees()
             predictions = [
                 F.struct(
                     F.lit(m).alias("model"),
@@ -136,6 +141,23 @@ def oof_predictions(spark: SparkSession, data_dir: str, options: TrainingOptions
     return ModelRun(spark, data_dir, options).out_of_fold()
 
 
+def feature_importance(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions(), shuffles: int = 5) -> DataFrame:
+    """How much the held-out error of each regressor rises when a feature is shuffled among the qualified records.
+
+    Explains the predicted scores, and shows which features the compact list could drop or lacks.
+    """
+    mr = ModelRun(spark, data_dir, options)
+    places = {name: i for i, name in enumerate(mr.run.encoder().names)}
+    used = {"compact": COMPACT_FEATURES, "full": tuple(places)}
+    listed = [(model, name, places.get(name)) for model in MODELS for name in used[model]]
+    features = spark.createDataFrame(listed, "model string, feature string, position long")
+
+    def build() -> DataFrame:
+        return permutation_importance(mr.model_input(), mr.fold_trees(), features, "global_place_id", shuffles, options.fold_seed)
+
+    return mr.ws.scoped("importance", shuffles).stage("feature_importance", build)
+
+
 def with_predictions(session: SparkSession, encoded: DataFrame, folder: str) -> DataFrame:
     """Encoded rows with the predictions of both models that ``session`` loads from ``folder``, rounded to 3 places."""
     names = FeatureEncoder.load(session, f"{folder}/encoder").names
