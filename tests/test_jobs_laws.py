@@ -30,11 +30,13 @@ def test_approximate_ranks_stay_within_one(spark, small_dir, scale):
     assert all(len(v) == 1 for v in ties.values())
 
 
-def test_model_search_keeps_the_best_mean_r2(spark, small_dir):
-    board = models.model_search(spark, small_dir, LIGHT).collect()
-    assert len(board) == 8
+def test_model_search_keeps_the_best_of_those_scored_on_every_fold(spark, small_dir):
+    board = models.model_search(spark, small_dir, LIGHT).orderBy("rank").collect()
+    assert len(board) >= 40 and len({(r["candidate"], r["params"]) for r in board}) == len(board)
+    finalists = [r for r in board if r["folds"] == LIGHT.folds]
     kept = [r for r in board if r["kept"] == 1]
-    assert len(kept) == 1 and kept[0]["mean_r2"] == max(r["mean_r2"] for r in board) and kept[0]["rank"] == 1
+    assert len(kept) == 1 and kept[0]["rank"] == 1 and 2 <= len(finalists) <= len(board) // 2
+    assert kept[0]["mean_r2"] == max(r["mean_r2"] for r in finalists)
 
 
 def test_combined_predictions_and_unscored_extract(spark, small_dir):

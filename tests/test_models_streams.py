@@ -54,7 +54,8 @@ def test_trees_beat_the_mean_on_a_planted_signal(spark):
 
 def test_shared_and_spread_rows_grow_the_same_trees(spark):
     data = planted(spark).repartition(3, "global_place_id").persist()
-    fits = [Fit("all", (0, 1, 2)), Fit("one", (1,)), Fit("all", (0, 1, 2), 2)]
+    own = BoostingOptions(trees=4, depth=3, min_child_weight=9)
+    fits = [Fit("all", (0, 1, 2)), Fit("own", (0, 1), 1, own), Fit("one", (1,)), Fit("all", (0, 1, 2), 2)]
     options = BoostingOptions(trees=12, depth=2, min_child_weight=5)
     for shared, spread in zip(fit_trees(data, fits, options), fit_trees(data, fits, options, gather_bytes=0)):
         assert (shared.feature == spread.feature).all() and (shared.threshold == spread.threshold).all()

@@ -22,6 +22,7 @@ from venuelens.operators.features import COMPACT_FEATURES, FeatureEncoder
 from venuelens.operators.importance import permutation_importance
 from venuelens.operators.menus import flag_bundles
 from venuelens.operators.prepare import prepare_prospects
+from venuelens.operators.search import leaderboard, search
 from venuelens.operators.stats import grouped_errors, metrics_long, regression_metrics
 from venuelens.plans.stages import CURRENT, PREVIOUS, ScoringRun
 from venuelens.sources.sinks import append_run_metrics, read_run_metrics
@@ -257,17 +258,22 @@ def record_run_metrics(metrics: DataFrame, run_id: str, table_path: str) -> Data
 
 
 def model_search(spark: SparkSession, data_dir: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
-    """Cross-validated search over regression pipelines on the compact features; stores the winner."""
-    from venuelens.operators import search
+    """Search over regression models on the compact features; stores the winner, fitted on all records.
 
+    ``mean_r2`` is over the first ``folds`` folds; weaker models are given up before they have seen all.
+    """
     mr = ModelRun(spark, data_dir, options)
+    names = mr.run.encoder().names
     positions = feature_positions(mr.run.encoder(), "compact")
-    data = reg.assemble(mr.model_input(), positions).select("global_place_id", "fold", "score", "vector")
+    data = reg.assemble(mr.model_input().where("score IS NOT NULL"), positions).select("fold", "score", "features", "vector")
 
     def build(folder: str) -> None:
-        rows, winner = search.search(data, options.folds, "fold", "score", min(4, spark.sparkContext.defaultParallelism))
-        winner.write().save(f"{folder}/winner")
-        search.leaderboard(spark, rows).coalesce(1).write.parquet(f"{folder}/leaderboard")
+        ranked, winner = search(data, positions, options.folds, min(4, spark.sparkContext.defaultParallelism))
+        if isinstance(winner, boosting.Trees):
+            boosting.trees_table(spark, [boosting.Fit("winner", positions)], [winner], names).coalesce(1).write.parquet(f"{folder}/winner")
+        else:
+            winner.write().save(f"{folder}/winner")
+        leaderboard(spark, ranked).coalesce(1).write.parquet(f"{folder}/leaderboard")
 
     folder = mr.ws.build_once("model_search", build)
     return spark.read.parquet(f"{folder}/leaderboard")
