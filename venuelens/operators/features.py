@@ -18,11 +18,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuelens.functions.text import feature_name, split_tags
+from venuelens.operators.feature_rows import FeatureRows
 
 FLAG = "flag"
 NUMERIC = "numeric"
@@ -98,27 +100,6 @@ class FeatureSpec:
     rule: str  # value | present | equals:<text> | indicator | tag
 
 
-def _tag_text(column: str) -> Column:
-    """The cleaned, lower-cased tags of a row as ',t1,,t2,' (each tag wrapped in commas).
-
-    Counting a tag is then a literal substring count, which stays in generated
-    code instead of evaluating a lambda per tag.
-    """
-    stripped = F.regexp_replace(F.col(column), r"(^|,)\s+", "$1")
-    cleaned = F.lower(F.translate(stripped, "- ", "__"))
-    return F.concat(F.lit(","), F.regexp_replace(cleaned, ",", ",,"), F.lit(","))
-
-
-def _count_tag(column: str, tag: str) -> Column:
-    if tag == "":
-        # An empty piece shares its commas with its neighbours, so count pieces directly.
-        return F.size(F.filter(split_tags(F.col(column)), lambda t: t == F.lit(""))).cast("double")
-    text = _tag_text(column)
-    token = f",{tag},"
-    removed = F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))
-    return (removed / F.lit(len(token))).cast("double")
-
-
 def _nominal_name(column: str) -> Column:
     return feature_name(F.concat(F.lit(f"{column}_"), F.col(column)))
 
@@ -172,8 +153,8 @@ def learned_vocabulary(df: DataFrame, roles: FeatureRoles = FeatureRoles()) -> D
     return exploded.groupBy("feature", "kind", "source_column").agg(F.min("source_value").alias("source_value"))
 
 
-def feature_expression(spec: FeatureSpec) -> Column:
-    """Unscaled value of one feature, with nulls as 0."""
+def fixed_value(spec: FeatureSpec) -> Column:
+    """Unscaled value of a flag or numeric feature, with nulls as 0."""
     source = F.col(spec.source_column)
     if spec.rule == "value":
         value = source.cast("double")
@@ -181,16 +162,18 @@ def feature_expression(spec: FeatureSpec) -> Column:
         value = source.isNotNull().cast("double")
     elif spec.rule.startswith("equals:"):
         value = source.eqNullSafe(F.lit(spec.rule[len("equals:"):])).cast("double")
-    elif spec.rule == "indicator":
-        value = (_nominal_name(spec.source_column) == F.lit(spec.feature)).cast("double")
-    elif spec.rule == "tag":
-        prefix = f"{spec.source_column}_"
-        value = _count_tag(spec.source_column, spec.feature[len(prefix):])
     else:
         raise ValueError(f"unknown feature rule {spec.rule}")
     return F.coalesce(value, F.lit(0.0))
 
 
+def _names_of(column: str, rule: str) -> Column:
+    """The feature names that a record's category or tag column stands for, with repeats."""
+    if rule == INDICATOR:
+        return F.array_compact(F.array(_nominal_name(column)))
+    return F.transform(split_tags(F.col(column)), lambda t: feature_name(F.concat(F.lit(f"{column}_"), t)))
+
+
 class FeatureEncoder:
     """Fitted vocabulary and ranges; encodes rows into a scaled ``features`` array."""
 
@@ -213,22 +196,52 @@ class FeatureEncoder:
             rule = INDICATOR if row["kind"] == INDICATOR else TAG
             specs.append(FeatureSpec(row["feature"], row["kind"], row["source_column"], row["source_value"], rule))
         unscaled = cls(specs, [None] * len(specs), [None] * len(specs))
-        raw = unscaled.raw_features(train)
-        n = len(unscaled.specs)
-        aggs = []
-        for i in range(n):
-            aggs += [F.min(F.col("raw_features")[i]).alias(f"mn{i}"), F.max(F.col("raw_features")[i]).alias(f"mx{i}")]
-        ranges = raw.agg(*aggs).collect()[0]
-        return cls(unscaled.specs, [ranges[f"mn{i}"] for i in range(n)], [ranges[f"mx{i}"] for i in range(n)])
+        # Every record also brings the place -1, whose count is the number of records.
+        record = F.array(F.struct(F.lit(-1).alias("places"), F.lit(0.0).alias("values")))
+        cells = unscaled.sparse_features(train, "row").select(
+            F.explode(F.concat(record, F.arrays_zip("row.places", "row.values"))).alias("cell")
+        )
+        found = cells.groupBy("cell.places").agg(F.min("cell.values"), F.max("cell.values"), F.count("*")).collect()
+        ranges = {place: (low, high, times) for place, low, high, times in found}
+        if not ranges:
+            return unscaled
+        records = ranges[-1][2]
+        mins, maxs = [], []
+        for place in range(len(unscaled.specs)):
+            low, high, times = ranges.get(place, (0.0, 0.0, 0))
+            if times < records:  # the others have 0
+                low, high = float(np.fmin(low, 0.0)), float(np.maximum(high, 0.0))
+            mins.append(low)
+            maxs.append(high)
+        return cls(unscaled.specs, mins, maxs)
 
     # -- applying -----------------------------------------------------------
     @property
     def names(self) -> list[str]:
         return [s.feature for s in self.specs]
 
+    def _rows(self) -> tuple[FeatureRows, Column, list[Column]]:
+        """The layout of the features with the numbers and name lists that a record brings."""
+        fixed, learned = [], {}
+        for place, spec in enumerate(self.specs):
+            if spec.rule in (INDICATOR, TAG):
+                learned.setdefault((spec.source_column, spec.rule), []).append((spec.feature, place))
+            else:
+                fixed.append(place)
+        layout = FeatureRows(len(self.specs), tuple(fixed), tuple(tuple(zip(*entries)) for entries in learned.values()))
+        numbers = F.array(*[fixed_value(self.specs[place]) for place in fixed]).cast("array<double>")
+        return layout, numbers, [_names_of(*source) for source in learned]
+
+    def sparse_features(self, df: DataFrame, output: str = "sparse_features") -> DataFrame:
+        """Add the unscaled features that are not 0, as (places, values) in feature order."""
+        layout, numbers, names = self._rows()
+        return df.withColumn(output, layout.sparse(numbers, names))
+
     def raw_features(self, df: DataFrame, output: str = "raw_features") -> DataFrame:
         """Add the unscaled feature array (nulls as 0) in feature order."""
-        return df.withColumn(output, F.array(*[feature_expression(s) for s in self.specs]))
+        layout, numbers, names = self._rows()
+        size = len(self.specs)
+        return df.withColumn(output, layout.dense(numbers, names, [0.0] * size, [1.0] * size))
 
     def transform(self, df: DataFrame, output: str = "features", keep_raw: bool = False) -> DataFrame:
         """Add the scaled feature array; a training range of 0 only shifts by the minimum."""
@@ -237,10 +250,9 @@ class FeatureEncoder:
         for mn, mx in zip(self.mins, self.maxs):
             span = None if mn is None or mx is None else float(mx) - float(mn)
             spans.append(1.0 if not span else span)
-        raw = self.raw_features(df, "raw_features")
-        scaled = F.array(*[(F.col("raw_features")[i] - F.lit(mins[i])) / F.lit(spans[i]) for i in range(len(mins))])
-        out = raw.withColumn(output, scaled)
-        return out if keep_raw else out.drop("raw_features")
+        layout, numbers, names = self._rows()
+        scaled = df.withColumn(output, layout.dense(numbers, names, mins, spans))
+        return self.raw_features(scaled) if keep_raw else scaled
 
     # -- views --------------------------------------------------------------
     def to_long(self, encoded: DataFrame, key: str = "global_place_id", column: str = "features") -> DataFrame:
