@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.numeric import finite_or_zero, percent, ratio, round_half_even, weighted_level_mean
 from venuelens.operators.stats import exact_quantiles, interpolated
+from venuelens.session import work_root
 from venuelens.sources.tables import DECILES, decile_column
 
 # Income bands over deciles: name and member deciles.
@@ -171,6 +172,9 @@ def build_scorecard(qualified: DataFrame, options: ScorecardOptions = ScorecardO
     unscaled_inputs = [m for m in options.score_metrics if m not in options.scaled_metrics]
     # Unscaled score inputs are cleaned of null/NaN/inf before they are averaged.
     metrics = metrics.withColumns({m: finite_or_zero(F.col(m)) for m in unscaled_inputs})
+    # Ranges, edges and the result all read these rows, so their join by key is done once.
+    work_root(qualified.sparkSession)  # makes sure the checkpoint folder is set
+    metrics = metrics.select(*SCORECARD_COLUMNS).checkpoint()
 
     range_aggs = []
     for m in options.scaled_metrics:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from venuelens.session import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
+BROADCAST_GROUPS = 100_000
 
 
 def exact_quantiles(df: DataFrame, value: str, levels: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +106,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     quart = exact_quantiles(values, "_v", QUARTILES, by).select(
         *by, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3")
     )
-    fenced = values.join(quart, by, "inner")
+    quart = quart.checkpoint()
+    # With few groups the values stay where they are, so that a large group isn't one task.
+    few = quart.count() <= BROADCAST_GROUPS
+    fenced = values.join(F.broadcast(quart) if few else quart, by, "inner")
     iqr = F.col("q3") - F.col("q1")
     low = F.col("q1") - F.lit(1.5) * iqr
     high = F.col("q3") + F.lit(1.5) * iqr
