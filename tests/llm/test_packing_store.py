@@ -58,7 +58,9 @@ def test_plan_equals_placing_one_by_one(seed):
     assert sorted(filled) == list(range(len(filled)))
 
 
-def test_every_token_is_packed_once(spark):
+@pytest.mark.parametrize("run", [packing.RUN_PIECES, 3])
+def test_every_token_is_packed_once(spark, monkeypatch, run):
+    monkeypatch.setattr(packing, "RUN_PIECES", run)
     docs = spark.createDataFrame(ROWS, SCHEMA).repartition(3)
     got = packing.pack_documents(docs, size=64).collect()
     parts, sequences = defaultdict(list), defaultdict(list)

@@ -26,6 +26,7 @@ from .tokens import encoder, end_texts, id_lists, vocabulary_path
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+RUN_PIECES = 512
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, nth long"
 
@@ -146,8 +147,10 @@ def pack_documents(
     pieces = written(
         rows.mapInArrow(_cut_texts(vocabulary or vocabulary_path(), size, end_id), _PIECES), "pieces"
     )
-    per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    plan = plan_packing({r.length: r.n for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}, size)
+    # Pieces of one length and part are numbered from 0; runs of them keep every join key small.
+    pieces = pieces.withColumn("run", F.floor(F.col("nth") / RUN_PIECES))
+    per_run = pieces.groupBy("length", "part", "run").agg(F.count("*").alias("n"))
+    plan = plan_packing({r.length: r.n for r in per_run.groupBy("length").agg(F.sum("n").alias("n")).collect()}, size)
     shared = docs.sparkSession.sparkContext.broadcast(plan)
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -159,9 +162,10 @@ def pack_documents(
         sequence, nth = np.divmod(r - row[:, 1], row[:, 4])
         return pd.DataFrame({"sequence_id": row[:, 2] + sequence, "offset": row[:, 3] + nth * n})
 
-    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    before = per_part.select("length", "part", earlier.alias("before"))
-    placed = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part", "run")) - F.col("n")
+    before = per_run.select("length", "part", "run", earlier.alias("before"))
+    rank = F.col("before") + F.col("nth") % RUN_PIECES
+    placed = pieces.join(before, ["length", "part", "run"]).withColumn("place", place("length", rank))
     return placed.select(
         "doc_id", "start", "length", "doc_tokens", "ids", F.col("place.sequence_id"), F.col("place.offset")
     )
