@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 
 from ..session import work_root
 
+#: Size of a row group before compression.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the work root and read it back.
 
     This cuts the lineage: what follows depends on files that every executor
     sees, and the rows are computed exactly once.
+
+    Tasks hold a row group while they write it, and up to one while they read long
+    values, so groups are kept small and their size is checked from the first rows on.
     """
     folder = f"{work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(folder)
+    small = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 4}
+    df.write.options(compression="zstd", **small).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
