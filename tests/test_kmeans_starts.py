@@ -51,3 +51,13 @@ def test_first_centres_of_a_large_table_are_rows_of_it(spark, monkeypatch):
     for centres, _cost in fitted[3]:
         assert len({tuple(c) for c in centres}) == 3
         assert all(c[0] in range(500) and c[1] == 1 for c in centres)
+
+
+def test_packed_blocks_are_small_and_give_the_same_means(spark):
+    data = spark.range(3000).select(F.array(*[(F.col("id") % 50 == i).cast("double") for i in range(40)]).alias("features"))
+    blocks = seg._blocks(data, "features")
+    packed = seg._packed(blocks)
+    assert packed.agg(F.sum(F.length("block"))).first()[0] < 3000 * 40 * 8 / 5
+    starts = [np.eye(40)[:3], np.eye(40)[5:7]]
+    plain, small = seg._pass(blocks, starts, "features"), seg._pass(packed, starts, "features")
+    assert np.allclose(np.concatenate(plain[0]), np.concatenate(small[0])) and np.allclose(plain[1], small[1])
