@@ -172,3 +172,9 @@ def test_unchanged_partners_stay_in_their_segment(spark, small_dir):
     old = {r.global_place_id: r.features for r in run.encoder().transform(run.qualified(models.PREVIOUS)).collect()}
     new = {r.global_place_id: r.features for r in run.train_features().collect()}
     assert not any(r.moved for r in rows if old[r.global_place_id] == new[r.global_place_id])
+
+
+def test_both_versions_score_the_stored_prospects(spark, small_dir, monkeypatch):
+    ScoringRun(spark, small_dir).prepared_prospects()
+    monkeypatch.setattr(models, "prepare_prospects", lambda *_: pytest.fail("prospects were prepared again"))
+    assert outreach.compare_model_versions(spark, small_dir, LIGHT).count() == ScoringRun(spark, small_dir).prospects_raw().count()
