@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,9 @@ def test_both_versions_score_the_stored_prospects(spark, small_dir, monkeypatch)
     ScoringRun(spark, small_dir).prepared_prospects()
     monkeypatch.setattr(models, "prepare_prospects", lambda *_: pytest.fail("prospects were prepared again"))
     assert outreach.compare_model_versions(spark, small_dir, LIGHT).count() == ScoringRun(spark, small_dir).prospects_raw().count()
+
+
+def test_clusterings_are_fitted_while_the_models_are_trained(spark, small_dir, monkeypatch):
+    begun = threading.Event()
+    monkeypatch.setattr(segments.SegmentRun, "fit_all", lambda _: begun.set())
+    assert segments.SegmentRun(spark, small_dir, LIGHT_KMEANS).fit_beside(lambda: begun.wait(60))
