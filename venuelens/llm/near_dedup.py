@@ -160,11 +160,28 @@ def rarity_weights(texts: DataFrame, size: int) -> np.ndarray:
     return (found.sum() << 10) // len(found) // found + 1
 
 
+def _name_sets(size: int):
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(2)):
+                sets, rows = shingle_sets(block, size), batch[block.first : block.last]
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows.column(0),
+                        "row_key": rows.column(1),
+                        "n_shingles": sets.sizes,
+                        "set_id": sets.ids.view(np.int64),
+                    }
+                )
+
+    return name
+
+
 def _sign(size: int, percent: int, weights: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
+            for block in text_blocks(batch.column(0)):
                 sets = shingle_sets(block, size)
                 ids = sets.ids.view(np.int64)
                 plan = Fragments(percent, int(sets.sizes.max(initial=1)), weights)
@@ -177,19 +194,7 @@ def _sign(size: int, percent: int, weights: np.ndarray):
                         seen.add(one)
                         fresh[row] = True
                 keep = fresh[owner]
-                signed, owner = signed[keep], owner[keep]
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(len(ids) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(signed[order].view(np.int64)))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch.column(0)[block.first : block.last],
-                        "row_key": batch.column(1)[block.first : block.last],
-                        "n_shingles": sets.sizes,
-                        "set_id": ids,
-                        "signatures": lists,
-                    }
-                )
+                yield pa.record_batch({"set_id": ids[owner[keep]], "signature": signed[keep].view(np.int64)})
 
     return sign
 
@@ -266,13 +271,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     id if it has one.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
-    schema = "doc_id long, row_key long, n_shingles long, set_id long, signatures array<long>"
-    weights = rarity_weights(rows.select("text"), shingle_words)
-    signed = written(rows.mapInArrow(_sign(shingle_words, percent, weights), schema), "signed-sets")
-    sets = signed.where("n_shingles > 0").groupBy("set_id")
+    named_sets = written(rows.mapInArrow(_name_sets(shingle_words), "doc_id long, row_key long, n_shingles long, set_id long"), "named-sets")
+    sets = named_sets.where("n_shingles > 0").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
 
-    entries = signed.select("set_id", F.explode("signatures").alias("signature"))
+    # Signatures take as much room as the texts and are read once, so they are not stored.
+    weights = rarity_weights(rows.select("text"), shingle_words)
+    entries = rows.select("text").mapInArrow(_sign(shingle_words, percent, weights), "set_id long, signature long")
     previous = F.expr("lag(set_id) over (partition by signature order by set_id)")
     candidates = entries.select(F.col("set_id").alias("a"), previous.alias("b")).where("a <> b")
     links = links_in_families(rows, sets, connected_components(candidates), shingle_words, percent)
@@ -281,7 +286,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     joined = written(joined.select("set_id", "first_id", F.coalesce("root", "set_id").alias("root")), "set-components")
     names = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = joined.join(names, "root").select("set_id", "component_id")
-    return signed.join(named, "set_id", "left").select(
+    return named_sets.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 

@@ -28,6 +28,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 RUN_PIECES = 512
 
+#: Pieces whose ids are unpacked at a time, which take 8 MB at most with the usual window.
+UNPACKED_PIECES = 512
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, nth long"
 
 
@@ -123,7 +126,7 @@ def _cut_texts(path: str, size: int, end_id: int):
                         "start": start,
                         "length": length,
                         "doc_tokens": tokens[row],
-                        "ids": id_lists(ids, length),
+                        "ids": pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in id_lists(ids, length)], pa.binary()),
                         "part": np.full(len(row), part, dtype=np.int32),
                         "nth": nth,
                     }
@@ -132,6 +135,16 @@ def _cut_texts(path: str, size: int, end_id: int):
     return cut
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with their ids as they were before they were compressed."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, UNPACKED_PIECES):
+            rows = batch.slice(first, UNPACKED_PIECES)
+            sizes = (4 * rows["length"].to_numpy()).tolist()
+            ids = [pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) for x, n in zip(rows["ids"], sizes)]
+            yield rows.set_column(rows.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+
 def pack_documents(
     docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, vocabulary: str | None = None
 ) -> DataFrame:
@@ -147,6 +160,7 @@ def pack_documents(
     pieces = written(
         rows.mapInArrow(_cut_texts(vocabulary or vocabulary_path(), size, end_id), _PIECES), "pieces"
     )
+    # Their ids stay compressed until the places are known: they are by far the most of what is stored and shuffled.
     # Pieces of one length and part are numbered from 0; runs of them keep every join key small.
     pieces = pieces.withColumn("run", F.floor(F.col("nth") / RUN_PIECES))
     per_run = pieces.groupBy("length", "part", "run").agg(F.count("*").alias("n"))
@@ -166,9 +180,10 @@ def pack_documents(
     before = per_run.select("length", "part", "run", earlier.alias("before"))
     rank = F.col("before") + F.col("nth") % RUN_PIECES
     placed = pieces.join(before, ["length", "part", "run"]).withColumn("place", place("length", rank))
-    return placed.select(
+    placed = placed.select(
         "doc_id", "start", "length", "doc_tokens", "ids", F.col("place.sequence_id"), F.col("place.offset")
     )
+    return placed.mapInArrow(_unpack, placed.schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
